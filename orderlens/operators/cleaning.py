@@ -74,14 +74,14 @@ def assess_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def assess_orders(raw: DataFrame) -> DataFrame:
-    """Survivor per order_id with its typed clean values (``clean_*``) and reason."""
-    s = survivors(raw, "order_id", ORDER_COLUMNS)
+def check_orders(rows: DataFrame) -> DataFrame:
+    """Typed clean values (``clean_*``) and the first failing reason of order rows
+    that are already one per order_id (batch survivors or first arrivals of a stream)."""
     qty = parse.quantity_value(F.col("quantity"))
     disc = parse.discount_value(F.col("discount"))
     day = parse.strict_date(F.col("order_date"))
     missing_id = F.col("order_id").isNull() | F.col("customer_id").isNull() | F.col("product_id").isNull()
-    return s.withColumns(
+    return rows.withColumns(
         {
             "clean_quantity": qty,
             "clean_discount": disc,
@@ -96,6 +96,11 @@ def assess_orders(raw: DataFrame) -> DataFrame:
     )
 
 
+def assess_orders(raw: DataFrame) -> DataFrame:
+    """Survivor per order_id with its typed clean values (``clean_*``) and reason."""
+    return check_orders(survivors(raw, "order_id", ORDER_COLUMNS))
+
+
 def _passing(assessed: DataFrame, key: str, columns) -> DataFrame:
     # Ids are kept exactly as received; other columns take their clean value.
     typed = set(assessed.columns)
@@ -121,6 +126,11 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return _passing(assess_orders(raw), "order_id", ORDER_COLUMNS)
 
 
+def passing_orders(checked: DataFrame) -> DataFrame:
+    """The clean order rows of ``check_orders`` output."""
+    return _passing(checked, "order_id", ORDER_COLUMNS)
+
+
 def rejected_rows(raw: DataFrame, assessed: DataFrame, key: str, columns) -> DataFrame:
     """Every raw row that does not reach the clean table, with the reason.
 

@@ -360,3 +360,39 @@ def category_revenue_shared(spark, data_dir):
 
     lines = standin.standin_order_lines(read("lineitem"), read("orders"), read("part"))
     return kpis.revenue_by_category(lines)
+
+
+# ---- late order batches --------------------------------------------------------------
+
+def merge_order_batch(spark, data_dir):
+    """Clean the orders, then upsert the cleaned later batch; the merged table read back."""
+    from orderlens.plans import merge_run
+    from orderlens.sources import tables
+
+    run = new_run_dir(spark, "merge")
+    root = f"{run}/orders_clean"
+    tables.write_next(spark, cleaning.clean_orders(readers.read_raw(spark, data_dir, "orders")), root)
+    merge_run.apply_order_batch(spark, root, readers.read_order_batch(spark, data_dir), f"{run}/batch_rejected")
+    return tables.read_latest(spark, root)
+
+
+def monthly_revenue_after_merge(spark, data_dir):
+    """Monthly revenue kept as a table by month, refreshed after the batch merge
+    for only the months the batch adds to, removes from or changes."""
+    from orderlens.operators import merge
+    from orderlens.plans import merge_run
+    from orderlens.sources import tables
+
+    run = new_run_dir(spark, "merge-monthly")
+    products_path, root, monthly = f"{run}/products_clean", f"{run}/orders_clean", f"{run}/monthly_revenue"
+    sinks.write_parquet(cleaning.clean_products(readers.read_raw(spark, data_dir, "products")), products_path)
+    products = spark.read.parquet(products_path)
+    tables.write_next(spark, cleaning.clean_orders(readers.read_raw(spark, data_dir, "orders")), root)
+    merge_run.write_monthly(merge_run.revenue_lines(tables.read_latest(spark, root), products), monthly)
+    before = tables.latest_version(spark, root)
+    version, changes = merge_run.apply_order_batch(
+        spark, root, readers.read_order_batch(spark, data_dir), f"{run}/batch_rejected")
+    if version != before:
+        merge_run.refresh_months(spark, monthly, tables.read_latest(spark, root), products,
+                                 merge.touched_months(changes))
+    return merge_run.read_monthly(spark, monthly)
