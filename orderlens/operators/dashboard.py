@@ -11,8 +11,10 @@ from orderlens.functions.money import money_ratio, money_sum, percent_change, pe
 from orderlens.operators import kpis
 from orderlens.schemas import TOTAL
 
-ROWS = F.count(F.lit(1))
-ZERO = F.lit(0).cast(TOTAL)
+def _rows():
+    return F.count(F.lit(1))
+def _zero():
+    return F.lit(0).cast(TOTAL)
 
 
 # ---- star schema -------------------------------------------------------------
@@ -59,13 +61,13 @@ def date_dimension(fact: DataFrame) -> DataFrame:
 
 def _headline(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     agg = df.groupBy(*by).agg(
-        F.coalesce(money_sum(F.col("revenue")), ZERO).alias("total_revenue"),
-        ROWS.alias("total_orders"),
+        F.coalesce(money_sum(F.col("revenue")), _zero()).alias("total_revenue"),
+        _rows().alias("total_orders"),
         F.coalesce(F.sum("quantity").cast("long"), F.lit(0).cast("long")).alias("total_units"),
     )
     return agg.withColumn(
         "average_order_value",
-        F.coalesce(money_ratio(F.col("total_revenue"), F.col("total_orders")), ZERO),
+        F.coalesce(money_ratio(F.col("total_revenue"), F.col("total_orders")), _zero()),
     )
 
 
@@ -106,26 +108,26 @@ def _calendar_months(fact: DataFrame) -> DataFrame:
     )
     spine = _span(fact, "month")
     return spine.join(monthly, "d", "left").select(
-        "d", month_label(F.col("d")).alias("year_month"), F.coalesce("revenue", ZERO).alias("revenue")
+        "d", month_label(F.col("d")).alias("year_month"), F.coalesce("revenue", _zero()).alias("revenue")
     )
 
 
 def calendar_mom_growth(fact: DataFrame) -> DataFrame:
     """Growth against the previous calendar month, empty months counted as zero."""
     months = _calendar_months(fact)
-    prev = F.coalesce(F.lag("revenue").over(Window.orderBy("d")), ZERO)
+    prev = F.coalesce(F.lag("revenue").over(Window.orderBy("d")), _zero())
     return months.select(
         "year_month", F.col("revenue").alias("monthly_revenue"), prev.alias("prev_month_revenue"),
     ).withColumn(
         "growth_pct",
-        F.coalesce(percent_change(F.col("monthly_revenue"), F.col("prev_month_revenue")), ZERO),
+        F.coalesce(percent_change(F.col("monthly_revenue"), F.col("prev_month_revenue")), _zero()),
     ).orderBy("year_month")
 
 
 def revenue_waterfall(fact: DataFrame) -> DataFrame:
     """Opening, closing and change of revenue per calendar month."""
     months = _calendar_months(fact)
-    opening = F.coalesce(F.lag("revenue").over(Window.orderBy("d")), ZERO)
+    opening = F.coalesce(F.lag("revenue").over(Window.orderBy("d")), _zero())
     return months.select(
         "year_month", opening.alias("opening_revenue"), F.col("revenue").alias("closing_revenue"),
     ).withColumn(
@@ -168,7 +170,7 @@ def top_states(fact: DataFrame, n: int = 10) -> DataFrame:
 def trailing_months(fact: DataFrame, n: int = 12) -> DataFrame:
     """Monthly revenue for the ``n`` months ending at the month of the latest order."""
     monthly = fact.groupBy(F.trunc("order_date", "month").alias("d")).agg(
-        money_sum(F.col("revenue")).alias("monthly_revenue"), ROWS.alias("order_count")
+        money_sum(F.col("revenue")).alias("monthly_revenue"), _rows().alias("order_count")
     )
     latest = F.max("d").over(Window.partitionBy())
     return (
@@ -184,18 +186,18 @@ def revenue_by_weekday(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy("order_dayofweek")
         .agg(day_name(F.min("order_date")).alias("day_name"), money_sum(F.col("revenue")).alias("total_revenue"),
-             ROWS.alias("order_count"))
+             _rows().alias("order_count"))
         .orderBy("order_dayofweek")
     )
 
 
 def orders_per_customer_bins(fact: DataFrame, width: int = 5) -> DataFrame:
     """Histogram of customer ids by their number of orders, in bins of ``width``."""
-    per = fact.groupBy("customer_id").agg(ROWS.alias("n"))
+    per = fact.groupBy("customer_id").agg(_rows().alias("n"))
     low = (F.floor(F.col("n") / width) * width).cast("long")
     return (
         per.groupBy(low.alias("bin_low"))
-        .agg(ROWS.alias("customers"))
+        .agg(_rows().alias("customers"))
         .select("bin_low", (F.col("bin_low") + (width - 1)).alias("bin_high"), "customers")
         .orderBy("bin_low")
     )

@@ -15,7 +15,8 @@ from orderlens.functions.calendar import iso_year, week_start
 from orderlens.functions.money import gross_value, money_ratio, money_sum, percent_change
 from orderlens.schemas import TOTAL
 
-ROWS = F.count(F.lit(1))
+def _rows():
+    return F.count(F.lit(1))
 
 
 def _units(c: str = "quantity"):
@@ -24,14 +25,14 @@ def _units(c: str = "quantity"):
 
 def total_revenue(fact: DataFrame) -> DataFrame:
     """One row: total_revenue (NULL on an empty fact) and total_orders."""
-    return fact.agg(money_sum(F.col("revenue")).alias("total_revenue"), ROWS.alias("total_orders"))
+    return fact.agg(money_sum(F.col("revenue")).alias("total_revenue"), _rows().alias("total_orders"))
 
 
 def monthly_revenue(fact: DataFrame) -> DataFrame:
     """Revenue and orders per calendar month that has orders, in month order."""
     return (
         fact.groupBy("year_month", "month_name")
-        .agg(money_sum(F.col("revenue")).alias("monthly_revenue"), ROWS.alias("order_count"))
+        .agg(money_sum(F.col("revenue")).alias("monthly_revenue"), _rows().alias("order_count"))
         .orderBy("year_month")
     )
 
@@ -43,7 +44,7 @@ def revenue_by_state(fact: DataFrame) -> DataFrame:
         .groupBy("state")
         .agg(
             money_sum(F.col("revenue")).alias("total_revenue"),
-            ROWS.alias("order_count"),
+            _rows().alias("order_count"),
             F.countDistinct("customer_id").alias("unique_customers"),
         )
         .orderBy(F.desc("total_revenue"), "state")
@@ -52,7 +53,7 @@ def revenue_by_state(fact: DataFrame) -> DataFrame:
 
 def revenue_by_category(fact: DataFrame) -> DataFrame:
     """Revenue, orders and average order revenue per category (NULL is a category)."""
-    agg = fact.groupBy("category").agg(money_sum(F.col("revenue")).alias("total_revenue"), ROWS.alias("order_count"))
+    agg = fact.groupBy("category").agg(money_sum(F.col("revenue")).alias("total_revenue"), _rows().alias("order_count"))
     return agg.withColumn(
         "avg_order_revenue", money_ratio(F.col("total_revenue"), F.col("order_count"))
     ).orderBy(F.desc("total_revenue"), F.asc_nulls_first("category"))
@@ -63,7 +64,7 @@ def top_customers(fact: DataFrame, n: int = 10) -> DataFrame:
     agg = (
         fact.where(F.col("customer_name").isNotNull())
         .groupBy("customer_id", "customer_name", "state")
-        .agg(money_sum(F.col("revenue")).alias("total_revenue"), ROWS.alias("order_count"))
+        .agg(money_sum(F.col("revenue")).alias("total_revenue"), _rows().alias("order_count"))
     )
     return (
         agg.withColumn("avg_order_value", money_ratio(F.col("total_revenue"), F.col("order_count")))
@@ -75,7 +76,7 @@ def top_customers(fact: DataFrame, n: int = 10) -> DataFrame:
 def top_products(fact: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest revenue, with units and revenue per order."""
     agg = fact.groupBy("product_id", "product_name", "category").agg(
-        money_sum(F.col("revenue")).alias("total_revenue"), _units().alias("units_sold"), ROWS.alias("__orders")
+        money_sum(F.col("revenue")).alias("total_revenue"), _units().alias("units_sold"), _rows().alias("__orders")
     )
     return (
         agg.withColumn("avg_revenue_per_order", money_ratio(F.col("total_revenue"), F.col("__orders")))
@@ -107,7 +108,7 @@ def customer_spend(fact: DataFrame) -> DataFrame:
     """Mean, lowest and highest total spend over every customer id in the fact."""
     per_customer = fact.groupBy("customer_id").agg(money_sum(F.col("revenue")).alias("spend"))
     return per_customer.agg(
-        money_ratio(money_sum(F.col("spend")), ROWS).alias("avg_customer_spend"),
+        money_ratio(money_sum(F.col("spend")), _rows()).alias("avg_customer_spend"),
         F.min("spend").cast(TOTAL).alias("min_customer_spend"),
         F.max("spend").cast(TOTAL).alias("max_customer_spend"),
     )
@@ -152,7 +153,7 @@ def monthly_growth(fact: DataFrame) -> DataFrame:
 def daily_sales(fact: DataFrame) -> DataFrame:
     """Revenue, orders and average order value per day that has orders."""
     agg = fact.groupBy("order_date", "order_year", "order_month", "order_day").agg(
-        money_sum(F.col("revenue")).alias("daily_revenue"), ROWS.alias("daily_orders")
+        money_sum(F.col("revenue")).alias("daily_revenue"), _rows().alias("daily_orders")
     )
     return agg.withColumn(
         "avg_daily_order_value", money_ratio(F.col("daily_revenue"), F.col("daily_orders"))
@@ -185,7 +186,7 @@ def monthly_category_revenue(fact: DataFrame) -> DataFrame:
     """Revenue, orders and units per (month, category): the sales-trend matrix."""
     return (
         fact.groupBy("year_month", "category")
-        .agg(money_sum(F.col("revenue")).alias("total_revenue"), ROWS.alias("order_count"), _units().alias("units_sold"))
+        .agg(money_sum(F.col("revenue")).alias("total_revenue"), _rows().alias("order_count"), _units().alias("units_sold"))
         .orderBy("year_month", F.desc("total_revenue"), F.asc_nulls_first("category"))
     )
 
@@ -197,7 +198,7 @@ def monthly_state_revenue(fact: DataFrame) -> DataFrame:
         .groupBy("year_month", "state")
         .agg(
             money_sum(F.col("revenue")).alias("total_revenue"),
-            ROWS.alias("order_count"),
+            _rows().alias("order_count"),
             F.countDistinct("customer_id").alias("unique_customers"),
         )
         .orderBy("year_month", F.desc("total_revenue"), "state")
@@ -209,7 +210,7 @@ def state_category_revenue(fact: DataFrame) -> DataFrame:
     return (
         fact.where(F.col("state").isNotNull())
         .groupBy("state", "category")
-        .agg(money_sum(F.col("revenue")).alias("total_revenue"), ROWS.alias("order_count"), _units().alias("units_sold"))
+        .agg(money_sum(F.col("revenue")).alias("total_revenue"), _rows().alias("order_count"), _units().alias("units_sold"))
         .orderBy("state", F.asc_nulls_first("category"))
     )
 
@@ -219,7 +220,7 @@ def customer_lifetime_summary(fact: DataFrame) -> DataFrame:
     agg = fact.groupBy("customer_id", "customer_name", "state").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        ROWS.alias("order_count"),
+        _rows().alias("order_count"),
         money_sum(F.col("revenue")).alias("total_revenue"),
         F.countDistinct("year_month").alias("active_months"),
     )
@@ -233,7 +234,7 @@ def customer_lifetime_summary(fact: DataFrame) -> DataFrame:
 def weekly_revenue(fact: DataFrame) -> DataFrame:
     """Revenue and orders per ISO week (Monday to Sunday) that has orders."""
     agg = fact.groupBy(week_start(F.col("order_date")).alias("week_start")).agg(
-        money_sum(F.col("revenue")).alias("total_revenue"), ROWS.alias("order_count")
+        money_sum(F.col("revenue")).alias("total_revenue"), _rows().alias("order_count")
     )
     return agg.select(
         "week_start", iso_year(F.col("week_start")).alias("iso_year"),
@@ -248,7 +249,7 @@ def registration_cohort_revenue(fact: DataFrame) -> DataFrame:
         .groupBy(F.year("registration_date").alias("cohort_year"), "order_year")
         .agg(
             F.countDistinct("customer_id").alias("customers"),
-            ROWS.alias("order_count"),
+            _rows().alias("order_count"),
             money_sum(F.col("revenue")).alias("total_revenue"),
         )
         .orderBy("cohort_year", "order_year")
@@ -258,7 +259,7 @@ def registration_cohort_revenue(fact: DataFrame) -> DataFrame:
 def discount_level_summary(fact: DataFrame) -> DataFrame:
     """Orders, units, gross value, revenue and discount given per discount level."""
     agg = fact.groupBy("discount").agg(
-        ROWS.alias("order_count"),
+        _rows().alias("order_count"),
         _units().alias("units_sold"),
         money_sum(gross_value(F.col("quantity"), F.col("price"))).alias("gross_revenue"),
         money_sum(F.col("revenue")).alias("total_revenue"),
@@ -281,7 +282,7 @@ def top_customers_per_state(fact: DataFrame, n: int = 10) -> DataFrame:
     agg = (
         fact.where(F.col("state").isNotNull())
         .groupBy("state", "customer_id", "customer_name")
-        .agg(money_sum(F.col("revenue")).alias("total_revenue"), ROWS.alias("order_count"))
+        .agg(money_sum(F.col("revenue")).alias("total_revenue"), _rows().alias("order_count"))
     )
     return _top_per_group(agg, "state", "customer_id", n, "state_rank").select(
         "state", "state_rank", "customer_id", "customer_name", "total_revenue", "order_count"
@@ -309,7 +310,7 @@ def approx_unique_customers_by_state(fact: DataFrame, rsd: float = 0.01) -> Data
         .groupBy("state")
         .agg(
             money_sum(F.col("revenue")).alias("total_revenue"),
-            ROWS.alias("order_count"),
+            _rows().alias("order_count"),
             F.approx_count_distinct("customer_id", rsd).alias("approx_unique_customers"),
         )
         .orderBy(F.desc("total_revenue"), "state")
@@ -320,6 +321,6 @@ def approx_monthly_unique_customers(fact: DataFrame, rsd: float = 0.01) -> DataF
     """Exact orders and a HyperLogLog++ estimate of distinct customers per month."""
     return (
         fact.groupBy("year_month")
-        .agg(ROWS.alias("order_count"), F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
+        .agg(_rows().alias("order_count"), F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
         .orderBy("year_month")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from orderlens.functions.text import category_name, state_name
 
-ROWS = F.count(F.lit(1))
+def _rows():
+    return F.count(F.lit(1))
 
 
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -18,7 +19,7 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     string is not NULL.
     """
     cols = df.columns
-    one = df.agg(ROWS.alias("__rows"), *[F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(cols)])
+    one = df.agg(_rows().alias("__rows"), *[F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(cols)])
     types = dict(df.dtypes)
     rows = F.array(*[
         F.struct(
@@ -58,8 +59,8 @@ def duplicate_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in tables.items():
         key = df.columns[0]
-        distinct = df.groupBy(*df.columns).agg(ROWS.alias("__copies"))
-        per_id = distinct.groupBy(key).agg(ROWS.alias("__variants"), F.sum("__copies").alias("__rows"))
+        distinct = df.groupBy(*df.columns).agg(_rows().alias("__copies"))
+        per_id = distinct.groupBy(key).agg(_rows().alias("__variants"), F.sum("__copies").alias("__rows"))
         has_id = F.col(key).isNotNull()
         rep = per_id.agg(
             F.lit(name).alias("table_name"),
@@ -77,7 +78,7 @@ def state_spelling_map(raw_customers: DataFrame) -> DataFrame:
     """Every raw state spelling with its cleaned value and how many raw rows hold it."""
     return (
         raw_customers.groupBy(F.col("state").alias("raw_state"))
-        .agg(ROWS.alias("raw_rows"))
+        .agg(_rows().alias("raw_rows"))
         .select("raw_state", state_name(F.col("raw_state")).alias("clean_state"), "raw_rows")
         .orderBy(F.asc_nulls_first("raw_state"))
     )
@@ -87,7 +88,7 @@ def category_spelling_map(raw_products: DataFrame) -> DataFrame:
     """Every raw category spelling with its cleaned value and how many raw rows hold it."""
     return (
         raw_products.groupBy(F.col("category").alias("raw_category"))
-        .agg(ROWS.alias("raw_rows"))
+        .agg(_rows().alias("raw_rows"))
         .select("raw_category", category_name(F.col("raw_category")).alias("clean_category"), "raw_rows")
         .orderBy(F.asc_nulls_first("raw_category"))
     )
