@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlens.schemas import ORDER_BATCH, RAW_INPUTS
+from orderlens.sources.sinks import CSV_READ_OPTIONS
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -14,14 +15,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     """Read one table. A missing input fails with FileNotFoundError naming the path.
 
     With ``schema`` the reader never infers types, so one odd value (``N/A`` in a
-    date column) cannot change a column's type. For CSV an empty field is NULL.
+    date column) cannot change a column's type. For CSV an empty field is NULL
+    and a quoted empty field ``""`` is the empty string.
     """
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.options(header=True, nullValue="", escape='"', multiLine=True,
-                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        reader = reader.options(**CSV_READ_OPTIONS)
     if options:
         reader = reader.options(**options)
     try:

@@ -19,7 +19,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
+# On read, an unquoted empty field is NULL and a quoted "" is the empty string:
+# the NULL marker is set to a character that never occurs in text, which keeps
+# the parser from folding the two together.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000"}
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
