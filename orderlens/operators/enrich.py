@@ -64,12 +64,16 @@ def add_customer_neighbours(fact: DataFrame, salt_buckets: int = DEFAULT_SALT) -
     )
 
 
+def add_windows(fact: DataFrame, salt_buckets: int = DEFAULT_SALT) -> DataFrame:
+    """The five window columns on top of ``order_fact`` output, in the enriched column order."""
+    ranked = add_category_ranks(fact, salt_buckets)
+    return add_customer_neighbours(ranked, salt_buckets).select(*ENRICHED_COLUMNS)
+
+
 def orders_enriched(customers: DataFrame, products: DataFrame, orders: DataFrame,
                     salt_buckets: int = DEFAULT_SALT) -> DataFrame:
     """The 26-column enriched fact from the three clean tables."""
-    fact = order_fact(customers, products, orders)
-    ranked = add_category_ranks(fact, salt_buckets)
-    return add_customer_neighbours(ranked, salt_buckets).select(*ENRICHED_COLUMNS)
+    return add_windows(order_fact(customers, products, orders), salt_buckets)
 
 
 def customer_order_timeline(fact: DataFrame, salt_buckets: int = DEFAULT_SALT) -> DataFrame:

@@ -81,10 +81,22 @@ def cleaning_audit_of(spark: SparkSession, raws, out_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, rows_removed bigint")
 
 
+WORK_FACT = "_work/order_fact"
+
+
 def enrich_stage(spark: SparkSession, out_dir: str) -> int:
-    """Build the enriched fact from the written clean tables; write it partitioned by month."""
+    """Build the enriched fact from the written clean tables; write it partitioned by month.
+
+    The joined fact is written once as a work table in the run folder and the
+    window columns are computed from it: the rank and neighbour steps each read
+    it twice (rows and per-chunk counts), and reading a written columnar table
+    is cheaper than redoing the joins, which at scale are shuffle joins. It also
+    cuts the lineage, so a lost executor recomputes from the work table.
+    """
     customers, products, orders = read_clean(spark, out_dir)
-    fact = enrich.orders_enriched(customers, products, orders)
+    work = path_of(out_dir, WORK_FACT)
+    sinks.write_parquet(enrich.order_fact(customers, products, orders), work)
+    fact = enrich.add_windows(spark.read.parquet(work))
     target = path_of(out_dir, ENRICHED)
     sinks.write_partitioned(fact, target, ["order_year", "order_month"], ["order_id"])
     n = spark.read.parquet(target).count()
