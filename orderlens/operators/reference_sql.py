@@ -383,3 +383,14 @@ CATEGORY_REVENUE_SHARED_SQL = f"""WITH lines AS (
 SELECT category, {_money('sum(revenue)')} AS total_revenue, count(*) AS order_count,
   {_avg('sum(revenue)', 'count(*)')} AS avg_order_revenue FROM lines GROUP BY category
 ORDER BY total_revenue DESC, category NULLS FIRST"""
+
+ORDER_BATCH_AUDIT_SQL = f"""WITH cur AS ({CLEAN_ORDERS_BODY}), b AS ({_clean_orders_body('shop_order_batch')}),
+rej AS ({_rejected("shop_order_batch", "order_id", ORDER_COLS, _assessed_orders("shop_order_batch"))})
+SELECT outcome, count(*) AS rows FROM (
+  SELECT CASE WHEN cur.order_id IS NULL THEN 'new'
+              WHEN b.customer_id = cur.customer_id AND b.product_id = cur.product_id AND b.quantity = cur.quantity
+                   AND b.discount = cur.discount AND b.order_date = cur.order_date THEN 'unchanged'
+              ELSE 'restated' END AS outcome
+  FROM b LEFT JOIN cur ON b.order_id = cur.order_id
+  UNION ALL SELECT 'rejected_' || reason FROM rej)
+GROUP BY outcome ORDER BY outcome"""

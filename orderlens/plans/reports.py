@@ -396,3 +396,11 @@ def monthly_revenue_after_merge(spark, data_dir):
         merge_run.refresh_months(spark, monthly, tables.read_latest(spark, root), products,
                                  merge.touched_months(changes))
     return merge_run.read_monthly(spark, monthly)
+
+
+def order_batch_audit(spark, data_dir):
+    """Outcome counts of applying the later batch to the clean orders."""
+    from orderlens.operators import merge
+
+    current = cleaning.clean_orders(readers.read_raw(spark, data_dir, "orders"))
+    return merge.batch_audit(current, readers.read_order_batch(spark, data_dir))

@@ -32,6 +32,7 @@ CASES = {
     "products_never_sold": (reports.products_never_sold, sql.PRODUCTS_NEVER_SOLD_SQL, True),
     "summary_statistics": (reports.summary_statistics, sql.SUMMARY_STATISTICS_SQL, False),
     "category_revenue_shared": (reports.category_revenue_shared, sql.CATEGORY_REVENUE_SHARED_SQL, True),
+    "order_batch_audit": (reports.order_batch_audit, sql.ORDER_BATCH_AUDIT_SQL, True),
 }
 
 
