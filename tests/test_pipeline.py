@@ -53,3 +53,28 @@ def test_enriched_read_prunes_partitions(spark):
 def test_kpi_reconciliation_passes(spark):
     checks = reports.kpi_reconciliation(spark, data_dir("odd")).collect()
     assert len(checks) == 6 and all(r.passed for r in checks)
+
+
+def test_run_from_raw_csv(spark):
+    import csv
+
+    from tests.fixtures import CUSTOMERS, ORDERS, PRODUCTS
+
+    raw = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = {
+        "shop_customers": (("customer_id", "customer_name", "city", "state", "registration_date"), CUSTOMERS),
+        "shop_products": (("product_id", "product_name", "category", "price"), PRODUCTS),
+        "shop_orders": (("order_id", "customer_id", "product_id", "quantity", "discount", "order_date"), ORDERS),
+    }
+    for name, (header, rows) in tables.items():
+        with open(os.path.join(raw, f"{name}.csv"), "w", newline="") as fh:
+            w = csv.writer(fh)
+            w.writerow(header)
+            # None is written as an empty field, as the shop's export does.
+            w.writerows([["" if v is None else v for v in r] for r in rows])
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/run"
+    counts = {r.dataset: r.row_count for r in pipeline.run_pipeline(spark, raw, out, fmt="csv").collect()}
+    assert counts["customers_clean"] == 4 and counts["products_clean"] == 3 and counts["orders_clean"] == 9
+    assert counts["orders_enriched"] == 7 and counts["kpi_10_customers_no_orders.csv"] == 1
+    total = sinks.read_csv(spark, stages.kpi_path(out, "kpi_01_total_revenue"), "total_revenue decimal(38,2), total_orders long")
+    assert total.collect()[0] == (Decimal("819.80"), 7)
