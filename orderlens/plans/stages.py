@@ -14,6 +14,7 @@ same outputs as an uninterrupted one.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -46,6 +47,7 @@ KPI_FILES = (
     "kpi_13_daily_sales_trend",
 )
 PARQUET_OUTPUTS = (*CLEAN_TABLES, ENRICHED, MASTER)
+KPI_JOB_THREADS = 4
 
 
 def path_of(out_dir: str, dataset: str) -> str:
@@ -98,7 +100,7 @@ def enrich_stage(spark: SparkSession, out_dir: str) -> int:
     sinks.write_parquet(enrich.order_fact(customers, products, orders), work)
     fact = enrich.add_windows(spark.read.parquet(work))
     target = path_of(out_dir, ENRICHED)
-    sinks.write_partitioned(fact, target, ["order_year", "order_month"], ["order_id"])
+    sinks.write_partitioned(fact, target, ["order_year", "order_month"])
     n = spark.read.parquet(target).count()
     log.info("enriched fact: %d rows", n)
     return n
@@ -141,15 +143,24 @@ def kpi_stage(spark: SparkSession, out_dir: str) -> DataFrame:
     customers = spark.read.parquet(path_of(out_dir, "customers_clean"))
     products = spark.read.parquet(path_of(out_dir, "products_clean"))
     try:
-        for name, df in kpi_frames(fact, customers, products).items():
-            sinks.write_csv(df, kpi_path(out_dir, name), single_file=True)
+        frames = kpi_frames(fact, customers, products)
+        _run_concurrently([lambda n=n, df=df: sinks.write_csv(df, kpi_path(out_dir, n), single_file=True)
+                           for n, df in frames.items()])
     finally:
         fact.unpersist()
     return kpi_counts(spark, out_dir)
 
 
+def _run_concurrently(jobs, workers: int = KPI_JOB_THREADS):
+    """Submit independent Spark jobs from a few driver threads so their small
+    stages overlap on the executors; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(j) for j in jobs]]
+
+
 def kpi_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = [(f"{k}.csv", sinks.read_csv(spark, kpi_path(out_dir, k)).count()) for k in KPI_FILES]
+    counts = _run_concurrently([lambda k=k: sinks.read_csv(spark, kpi_path(out_dir, k)).count() for k in KPI_FILES])
+    rows = [(f"{k}.csv", n) for k, n in zip(KPI_FILES, counts)]
     return spark.createDataFrame(rows, "kpi_file string, row_count bigint")
 
 

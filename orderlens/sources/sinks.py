@@ -33,15 +33,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     w.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], spread_by: Sequence[str] = ()) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite ``path`` with one directory per value of ``partition_by``.
 
-    Rows are range-partitioned on the partition columns plus ``spread_by`` first:
-    each task then writes few directories, and a month holding a third of the
-    rows is split across many tasks and files instead of landing on one.
+    Rows are rebalanced on the partition columns first: adaptive execution
+    coalesces small months into one file each and splits a month holding a
+    third of the rows across many tasks and files instead of one, with no
+    sampling pass over the data.
     """
-    cols = [*partition_by, *spread_by]
-    write_parquet(df.repartitionByRange(*cols), path, partition_by)
+    write_parquet(df.hint("rebalance", *partition_by), path, partition_by)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
