@@ -27,6 +27,36 @@ PRODUCT_REASONS = ("bad_price", "missing_id")
 ORDER_REASONS = ("bad_quantity", "bad_discount", "bad_date", "missing_id")
 
 
+def dedup_rows(df: DataFrame) -> DataFrame:
+    """Remove exact repeated rows (NULLs compare equal)."""
+    return df.dropDuplicates()
+
+
+def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Replace NULL (and, for doubles, NaN) in each named column with its default."""
+    return df.fillna(defaults)
+
+
+def require_columns(df: DataFrame, columns) -> DataFrame:
+    """Keep rows where every named column is non-NULL."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def range_filter(df: DataFrame, column: str, low=None, high=None, low_inclusive: bool = True,
+                 high_inclusive: bool = True) -> DataFrame:
+    """Keep rows whose ``column`` lies within the bounds; NULL never passes."""
+    c = F.col(column)
+    cond = c.isNotNull()
+    if low is not None:
+        cond = cond & ((c >= low) if low_inclusive else (c > low))
+    if high is not None:
+        cond = cond & ((c <= high) if high_inclusive else (c < high))
+    return df.where(cond)
+
+
 def _first_reason(*checks) -> F.Column:
     """The first failing check's name, NULL when every check passes."""
     expr = None

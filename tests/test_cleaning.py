@@ -133,3 +133,15 @@ def test_revenue_rounds_per_line(spark):
     ratio = spark.createDataFrame([(Decimal("0.05"), 2), (Decimal("1.00"), 3)], "t decimal(38,2), n long")
     assert [r.a for r in ratio.select(money_ratio(F.col("t"), F.col("n")).alias("a")).collect()] == [
         Decimal("0.03"), Decimal("0.33")]
+
+
+def test_reusable_steps(spark):
+    # Made-up rows for the small cleaning steps.
+    df = spark.createDataFrame([("a", None, 1.0), ("a", None, 1.0), ("b", "x", float("nan")), (None, "y", -2.0)],
+                               "k string, s string, v double")
+    assert cleaning.dedup_rows(df).count() == 3
+    filled = cleaning.fill_defaults(df, {"s": "Unknown", "v": 0.0}).collect()
+    assert {r.s for r in filled} == {"Unknown", "x", "y"} and 0.0 in {r.v for r in filled}
+    assert cleaning.require_columns(df, ["k", "s"]).count() == 1
+    assert cleaning.range_filter(df, "v", low=0, low_inclusive=False).count() == 3
+    assert cleaning.range_filter(df, "v", low=-5, high=0).count() == 1
