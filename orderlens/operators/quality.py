@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from orderlens.functions.text import category_name, state_name
 
@@ -107,3 +107,34 @@ def orphan_orders(orders: DataFrame, products: DataFrame, customers: DataFrame)
         "order_id", "customer_id", "product_id", "order_date",
         F.col("__p").isNull().alias("unknown_product"), F.col("__c").isNull().alias("unknown_customer"),
     ).where(F.col("unknown_product") | F.col("unknown_customer"))
+
+
+def hot_key_report(orders: DataFrame, columns=("customer_id", "product_id", "order_date"), n: int = 10) -> DataFrame:
+    """The ``n`` busiest values of each column with their rows and share of all rows.
+
+    Run before a job to size skew handling: a value holding a large share of
+    the rows is the one that salting and adaptive skew splits must absorb. Each
+    column is one aggregation (combined map-side) followed by a top-n; the
+    column's total travels as an extra row, so the share needs no join.
+    """
+    from orderlens.functions.money import rounded_quotient
+
+    out = None
+    for c in columns:
+        counts = orders.groupBy(F.col(c).cast("string").alias("key")).agg(_rows().alias("rows"))
+        w = Window.partitionBy(F.lit(c)).orderBy(F.desc("rows"), F.asc_nulls_first("key"))
+        top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+        total = counts.agg(F.sum("rows").alias("rows")).select(
+            F.lit(0).cast("int").alias("rank"), F.lit(None).cast("string").alias("key"), "rows")
+        part = top.select(F.col("rank").cast("int"), "key", "rows").unionByName(total).withColumn(
+            "column_name", F.lit(c))
+        out = part if out is None else out.unionByName(part)
+    # At most n + 1 rows per column from here on.
+    whole = F.max(F.when(F.col("rank") == 0, F.col("rows"))).over(Window.partitionBy("column_name"))
+    share = (rounded_quotient(F.col("rows") * 10000, whole).cast("decimal(36,0)")
+             * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(38,2)")
+    return (
+        out.withColumn("share_pct", share).where(F.col("rank") > 0)
+        .select("column_name", "rank", "key", "rows", "share_pct")
+        .orderBy("column_name", "rank")
+    )

@@ -394,3 +394,15 @@ SELECT outcome, count(*) AS rows FROM (
   FROM b LEFT JOIN cur ON b.order_id = cur.order_id
   UNION ALL SELECT 'rejected_' || reason FROM rej)
 GROUP BY outcome ORDER BY outcome"""
+
+
+def _hot(col: str) -> str:
+    return f"""SELECT '{col}' AS column_name, CAST(rank AS INTEGER) AS rank, key, rows,
+  {_ratio('rows * 10000', 'total')} AS share_pct FROM (
+  SELECT CAST({col} AS VARCHAR) AS key, count(*) AS rows, sum(count(*)) OVER () AS total,
+         row_number() OVER (ORDER BY count(*) DESC, CAST({col} AS VARCHAR) NULLS FIRST) AS rank
+  FROM shop_orders GROUP BY 1) WHERE rank <= 10"""
+
+
+HOT_KEY_REPORT_SQL = ("SELECT * FROM (" + " UNION ALL ".join(_hot(c) for c in ("customer_id", "product_id", "order_date"))
+                      + ") ORDER BY column_name, rank")

@@ -404,3 +404,8 @@ def order_batch_audit(spark, data_dir):
 
     current = cleaning.clean_orders(readers.read_raw(spark, data_dir, "orders"))
     return merge.batch_audit(current, readers.read_order_batch(spark, data_dir))
+
+
+def hot_key_report(spark, data_dir):
+    """The busiest customers, products and days of the raw orders, with their share of rows."""
+    return quality.hot_key_report(readers.read_raw(spark, data_dir, "orders"))

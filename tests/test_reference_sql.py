@@ -33,6 +33,7 @@ CASES = {
     "summary_statistics": (reports.summary_statistics, sql.SUMMARY_STATISTICS_SQL, False),
     "category_revenue_shared": (reports.category_revenue_shared, sql.CATEGORY_REVENUE_SHARED_SQL, True),
     "order_batch_audit": (reports.order_batch_audit, sql.ORDER_BATCH_AUDIT_SQL, True),
+    "hot_key_report": (reports.hot_key_report, sql.HOT_KEY_REPORT_SQL, True),
 }
 
 
