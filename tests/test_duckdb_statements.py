@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlens.operators import reference_sql as sql
+from orderlens.operators import duckdb_statements as sql
 from orderlens.plans import reports
 from tests.compare import rows_match
 from tests.conftest import data_dir, duck_views
@@ -39,7 +39,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, scale, name):
+def test_matches_duckdb_statement(spark, scale, name):
     report, statement, ordered = CASES[name]
     directory = data_dir(scale)
     got = [tuple(r) for r in report(spark, directory).collect()]
