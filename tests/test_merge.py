@@ -1,4 +1,5 @@
 import tempfile
+from decimal import Decimal as D
 
 from orderlens.operators import cleaning, enrich, kpis, merge
 from orderlens.plans import merge_run, reports
@@ -57,3 +58,28 @@ def test_monthly_after_merge_equals_full_recompute(spark):
     merged = merge.merge_orders(before, cleaning.clean_orders(readers.read_order_batch(spark, d)))
     want = [tuple(r) for r in kpis.monthly_revenue(enrich.order_fact(cc, cp, merged)).collect()]
     assert got == want
+
+
+def test_refresh_rewrites_only_touched_months(spark):
+    import os
+
+    c, p, o = frames(spark)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    products = cleaning.clean_products(p)
+    root, monthly = f"{base}/orders", f"{base}/monthly"
+    tables.write_next(spark, cleaning.clean_orders(o), root)
+    merge_run.write_monthly(merge_run.revenue_lines(tables.read_latest(spark, root), products), monthly)
+
+    def files(month):
+        d = f"{monthly}/year_month={month}"
+        return {f: os.path.getmtime(os.path.join(d, f)) for f in os.listdir(d)}
+
+    june, april = files("2023-06"), files("2023-04")
+    _, changes = merge_run.apply_order_batch(spark, root, spark.createDataFrame(BATCH, RAW_ORDERS), f"{base}/rej")
+    touched = merge.touched_months(changes)
+    assert merge_run.refresh_months(spark, monthly, tables.read_latest(spark, root), products, touched) == 4
+    assert files("2023-06") == june
+    assert files("2023-04") != april
+    got = {r.year_month: (r.monthly_revenue, r.order_count) for r in merge_run.read_monthly(spark, monthly).collect()}
+    assert "2023-04" not in got and got["2023-08"][1] == 1 and got["2023-07"][1] == 1
+    assert got["2023-01"][0] == D("459.60")
