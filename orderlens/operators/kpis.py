@@ -299,7 +299,7 @@ def top_products_per_category(fact: DataFrame, n: int = 10) -> DataFrame:
     ).orderBy(F.asc_nulls_first("category"), "category_rank")
 
 
-def approx_unique_customers_by_state(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_customers_by_state(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Revenue by state with a HyperLogLog++ estimate of distinct customers.
 
     The sketch keeps a fixed-size register set per state, so the distinct count
@@ -317,7 +317,7 @@ def approx_unique_customers_by_state(fact: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-def approx_monthly_unique_customers(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_unique_customers(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Exact orders and a HyperLogLog++ estimate of distinct customers per month."""
     return (
         fact.groupBy("year_month")
