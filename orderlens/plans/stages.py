@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlens.operators import cleaning, enrich, kpis
+from orderlens.operators import cleaning, enrich, kpi_summary
 from orderlens.schemas import MASTER_COLUMNS
 from orderlens.sources import readers, sinks
 
@@ -106,48 +106,51 @@ def enrich_stage(spark: SparkSession, out_dir: str) -> int:
     return n
 
 
-def kpi_frames(fact: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """The thirteen KPI results, keyed by output file name."""
+def kpi_frames(summary: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """The thirteen KPI results from the one-pass summary, keyed by output file name."""
+    k = kpi_summary
     return {
-        "kpi_01_total_revenue": kpis.total_revenue(fact),
-        "kpi_02_monthly_revenue": kpis.monthly_revenue(fact),
-        "kpi_03_revenue_by_state": kpis.revenue_by_state(fact),
-        "kpi_04_revenue_by_category": kpis.revenue_by_category(fact),
-        "kpi_05_top10_customers": kpis.top_customers(fact),
-        "kpi_06_top10_products": kpis.top_products(fact),
-        "kpi_07_highest_selling_category": kpis.category_units(fact),
-        "kpi_08_average_order_value": kpis.average_order_value(fact),
-        "kpi_09_avg_customer_spend": kpis.customer_spend(fact),
-        "kpi_10_customers_no_orders": kpis.customers_without_orders(customers, fact),
-        "kpi_11_products_never_sold": kpis.products_never_sold(products, fact),
-        "kpi_12_monthly_growth_rate": kpis.monthly_growth(fact),
-        "kpi_13_daily_sales_trend": kpis.daily_sales(fact),
+        "kpi_01_total_revenue": k.total_revenue(summary),
+        "kpi_02_monthly_revenue": k.monthly_revenue(summary),
+        "kpi_03_revenue_by_state": k.revenue_by_state(summary),
+        "kpi_04_revenue_by_category": k.revenue_by_category(summary),
+        "kpi_05_top10_customers": k.top_customers(summary),
+        "kpi_06_top10_products": k.top_products(summary),
+        "kpi_07_highest_selling_category": k.category_units(summary),
+        "kpi_08_average_order_value": k.average_order_value(summary),
+        "kpi_09_avg_customer_spend": k.customer_spend(summary),
+        "kpi_10_customers_no_orders": k.customers_without_orders(customers, summary),
+        "kpi_11_products_never_sold": k.products_never_sold(products, summary),
+        "kpi_12_monthly_growth_rate": k.monthly_growth(summary),
+        "kpi_13_daily_sales_trend": k.daily_sales(summary),
     }
 
 
 KPI_FACT_COLUMNS = (
-    "customer_id", "product_id", "order_id", "quantity", "order_date", "category", "customer_name",
-    "state", "revenue", "order_year", "order_month", "order_day", "year_month", "month_name", "product_name",
+    "customer_id", "customer_name", "state", "product_id", "product_name", "category", "order_date",
+    "order_year", "order_month", "order_day", "year_month", "month_name", "quantity", "revenue",
 )
 
 
 def kpi_stage(spark: SparkSession, out_dir: str) -> DataFrame:
     """Compute all thirteen KPIs from one read of the enriched fact and write each as CSV.
 
-    Only the columns the KPIs use are read, and that projection is persisted
-    (memory, then disk) for the thirteen jobs; a lost executor's blocks are
-    recomputed from the Parquet scan.
+    The fact is read once, with only the columns the KPIs use, into a single
+    aggregation with three grouping sets (per customer, per product, per day
+    and state). That summary, bounded by customers + products + days x states,
+    is what stays cached while the thirteen small jobs run; a lost executor's
+    blocks are recomputed from the Parquet scan.
     """
     fact = spark.read.parquet(path_of(out_dir, ENRICHED)).select(*KPI_FACT_COLUMNS)
-    fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
+    summary = kpi_summary.kpi_summary(fact).persist(StorageLevel.MEMORY_AND_DISK)
     customers = spark.read.parquet(path_of(out_dir, "customers_clean"))
     products = spark.read.parquet(path_of(out_dir, "products_clean"))
     try:
-        frames = kpi_frames(fact, customers, products)
+        frames = kpi_frames(summary, customers, products)
         _run_concurrently([lambda n=n, df=df: sinks.write_csv(df, kpi_path(out_dir, n), single_file=True)
                            for n, df in frames.items()])
     finally:
-        fact.unpersist()
+        summary.unpersist()
     return kpi_counts(spark, out_dir)
 
 
