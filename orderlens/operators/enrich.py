@@ -56,18 +56,19 @@ def add_category_ranks(fact: DataFrame, salt_buckets: int = DEFAULT_SALT) -> Dat
     )
 
 
-def add_customer_neighbours(fact: DataFrame, salt_buckets: int = DEFAULT_SALT) -> DataFrame:
+def add_customer_neighbours(fact: DataFrame, salt_buckets: int = DEFAULT_SALT,
+                            same_rows: DataFrame | None = None) -> DataFrame:
     """Revenue of each customer's previous and next order by date (NULL at the ends)."""
     return neighbours(
         fact, "customer_id", "order_date", "order_id", "revenue", salt_buckets,
-        prev_name="prev_order_revenue", next_name="next_order_revenue",
+        prev_name="prev_order_revenue", next_name="next_order_revenue", same_rows=same_rows,
     )
 
 
 def add_windows(fact: DataFrame, salt_buckets: int = DEFAULT_SALT) -> DataFrame:
     """The five window columns on top of ``order_fact`` output, in the enriched column order."""
     ranked = add_category_ranks(fact, salt_buckets)
-    return add_customer_neighbours(ranked, salt_buckets).select(*ENRICHED_COLUMNS)
+    return add_customer_neighbours(ranked, salt_buckets, same_rows=fact).select(*ENRICHED_COLUMNS)
 
 
 def orders_enriched(customers: DataFrame, products: DataFrame, orders: DataFrame,
