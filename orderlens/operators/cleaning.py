@@ -57,6 +57,37 @@ def range_filter(df: DataFrame, column: str, low=None, high=None, low_inclusive:
     return df.where(cond)
 
 
+def normalize_text(df: DataFrame, column: str, collapse: bool = False, title: bool = False) -> DataFrame:
+    """Trim spaces from ``column``; optionally squeeze white-space runs first and
+    title-case after."""
+    c = F.col(column)
+    if collapse:
+        c = text.squeeze_whitespace(c)
+    c = text.trim_spaces(c)
+    if title:
+        c = text.title_case(c)
+    return df.withColumn(column, c)
+
+
+def coerce_numeric(df: DataFrame, types: dict) -> DataFrame:
+    """Type text columns as numbers: ``double`` keeps the value, ``int`` and
+    ``long`` truncate toward zero. Text not written as a number, and whole
+    numbers out of the type's range, become NULL."""
+    cols = {}
+    for column, kind in types.items():
+        v = parse.number(F.col(column))
+        if kind in ("int", "long"):
+            limit = parse.INT_MAX if kind == "int" else 2 ** 63 - 1
+            v = F.when((v > -limit - 2) & (v < limit + 1), v.try_cast(kind))
+        cols[column] = v
+    return df.withColumns(cols)
+
+
+def parse_dates(df: DataFrame, column: str) -> DataFrame:
+    """Type ``column`` as a date written yyyy-MM-dd and drop rows where it is not one."""
+    return df.withColumn(column, parse.strict_date(F.col(column))).where(F.col(column).isNotNull())
+
+
 def _first_reason(*checks) -> F.Column:
     """The first failing check's name, NULL when every check passes."""
     expr = None

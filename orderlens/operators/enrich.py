@@ -34,6 +34,16 @@ def join_customers(df: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def add_revenue(df: DataFrame) -> DataFrame:
+    """revenue = quantity x price x (1 - discount), exact, rounded half away from zero to cents per row."""
+    return df.withColumn("revenue", line_revenue(F.col("quantity"), F.col("price"), F.col("discount")))
+
+
+def add_date_features(df: DataFrame, column: str = "order_date") -> DataFrame:
+    """Year, month, day, weekday (Sunday 1), ISO week, 'yyyy-MM' and 'MMM yyyy' of a date column."""
+    return df.withColumns(date_fields(F.col(column)))
+
+
 def order_fact(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """The fact every KPI reads: joins, exact revenue and calendar fields, no windows.
 
@@ -43,8 +53,7 @@ def order_fact(customers: DataFrame, products: DataFrame, orders: DataFrame) ->
     and splits a hot customer's partition when it does not.
     """
     f = join_customers(join_products(orders, products), customers)
-    f = f.withColumn("revenue", line_revenue(F.col("quantity"), F.col("price"), F.col("discount")))
-    return f.withColumns(date_fields(F.col("order_date"))).select(*FACT_COLUMNS)
+    return add_date_features(add_revenue(f)).select(*FACT_COLUMNS)
 
 
 def add_category_ranks(fact: DataFrame, salt_buckets: int = DEFAULT_SALT) -> DataFrame:

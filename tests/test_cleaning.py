@@ -145,3 +145,14 @@ def test_reusable_steps(spark):
     assert cleaning.require_columns(df, ["k", "s"]).count() == 1
     assert cleaning.range_filter(df, "v", low=0, low_inclusive=False).count() == 3
     assert cleaning.range_filter(df, "v", low=-5, high=0).count() == 1
+
+
+def test_dataframe_level_steps(spark):
+    # Made-up raw values for the single-column steps.
+    df = spark.createDataFrame([("  a\t\tb  ", "3.9", "-2", "2023-01-31"), ("x", "1e2", "99999999999", "2023-02-30"),
+                                (None, "two", "7", "2022-1-5")], "t string, q string, n string, d string")
+    t = [r.t for r in cleaning.normalize_text(df, "t", collapse=True, title=True).collect()]
+    assert t == ["A B", "X", None]
+    nums = cleaning.coerce_numeric(df, {"q": "double", "n": "int"}).collect()
+    assert [r.q for r in nums] == [3.9, 100.0, None] and [r.n for r in nums] == [-2, None, 7]
+    assert [r.d.isoformat() for r in cleaning.parse_dates(df, "d").collect()] == ["2023-01-31"]
