@@ -98,11 +98,15 @@ def enrich_stage(spark: SparkSession, out_dir: str) -> int:
     customers, products, orders = read_clean(spark, out_dir)
     work = path_of(out_dir, WORK_FACT)
     sinks.write_parquet(enrich.order_fact(customers, products, orders), work)
-    fact = enrich.add_windows(spark.read.parquet(work))
+    work_fact = spark.read.parquet(work)
+    fact = enrich.add_windows(work_fact)
     target = path_of(out_dir, ENRICHED)
     sinks.write_partitioned(fact, target, ["order_year", "order_month"])
     n = spark.read.parquet(target).count()
     log.info("enriched fact: %d rows", n)
+    # The work copy is as large as the fact; once the enriched table is
+    # committed, replace it with an empty table to give the space back.
+    spark.createDataFrame([], work_fact.schema).write.mode("overwrite").parquet(work)
     return n
 
 
