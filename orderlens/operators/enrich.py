@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from orderlens.functions.calendar import date_fields
 from orderlens.functions.money import line_revenue
-from orderlens.operators.ordering import DEFAULT_SALT, neighbours, rank_desc
+from orderlens.operators.ordering import neighbours, rank_desc
 
 FACT_COLUMNS = (
     "customer_id", "product_id", "order_id", "quantity", "discount", "order_date",
@@ -56,7 +56,7 @@ def order_fact(customers: DataFrame, products: DataFrame, orders: DataFrame) ->
     return add_date_features(add_revenue(f)).select(*FACT_COLUMNS)
 
 
-def add_category_ranks(fact: DataFrame, salt_buckets: int = DEFAULT_SALT) -> DataFrame:
+def add_category_ranks(fact: DataFrame, salt_buckets: int | None = None) -> DataFrame:
     """rank, dense rank and row number of each order in its category by revenue descending."""
     return rank_desc(
         fact, "category", "revenue", "order_id",
@@ -65,7 +65,7 @@ def add_category_ranks(fact: DataFrame, salt_buckets: int = DEFAULT_SALT) -> Dat
     )
 
 
-def add_customer_neighbours(fact: DataFrame, salt_buckets: int = DEFAULT_SALT,
+def add_customer_neighbours(fact: DataFrame, salt_buckets: int | None = None,
                             same_rows: DataFrame | None = None) -> DataFrame:
     """Revenue of each customer's previous and next order by date (NULL at the ends)."""
     return neighbours(
@@ -74,19 +74,19 @@ def add_customer_neighbours(fact: DataFrame, salt_buckets: int = DEFAULT_SALT,
     )
 
 
-def add_windows(fact: DataFrame, salt_buckets: int = DEFAULT_SALT) -> DataFrame:
+def add_windows(fact: DataFrame, salt_buckets: int | None = None) -> DataFrame:
     """The five window columns on top of ``order_fact`` output, in the enriched column order."""
     ranked = add_category_ranks(fact, salt_buckets)
     return add_customer_neighbours(ranked, salt_buckets, same_rows=fact).select(*ENRICHED_COLUMNS)
 
 
 def orders_enriched(customers: DataFrame, products: DataFrame, orders: DataFrame,
-                    salt_buckets: int = DEFAULT_SALT) -> DataFrame:
+                    salt_buckets: int | None = None) -> DataFrame:
     """The 26-column enriched fact from the three clean tables."""
     return add_windows(order_fact(customers, products, orders), salt_buckets)
 
 
-def customer_order_timeline(fact: DataFrame, salt_buckets: int = DEFAULT_SALT) -> DataFrame:
+def customer_order_timeline(fact: DataFrame, salt_buckets: int | None = None) -> DataFrame:
     """Each customer's orders in date order: sequence number, days since the
     customer's latest strictly earlier order date, neighbouring revenues."""
     out = neighbours(

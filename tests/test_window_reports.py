@@ -2,19 +2,20 @@
 
 from pyspark.sql import Window, functions as F
 
-from orderlens.operators.ordering import DEFAULT_SALT, salt_of
+from orderlens.operators.ordering import salt_buckets_for, salt_of
 from orderlens.plans import reports
 from tests.conftest import data_dir
 
 
-def _tie(col="order_id"):
-    return salt_of(F.col(col), DEFAULT_SALT)
+def _tie(col="order_id", buckets=64):
+    return salt_of(F.col(col), buckets)
 
 
 def test_orders_enriched_windows(spark):
     d = data_dir("odd")
     got = reports.orders_enriched(spark, d)
     fact = reports.fact(spark, d)
+    assert salt_buckets_for(fact) == 64
     by_rev = Window.partitionBy("category").orderBy(F.desc("revenue"))
     timeline = Window.partitionBy("customer_id").orderBy("order_date", _tie(), "order_id")
     brute = fact.select(
