@@ -57,6 +57,17 @@ def date_dimension(fact: DataFrame) -> DataFrame:
     ).orderBy("order_date")
 
 
+def star_schema(fact: DataFrame) -> dict[str, DataFrame]:
+    """The reporting star: the order fact and its customer, product and date
+    dimensions, each dimension one row per key that occurs in the fact."""
+    return {
+        "star_fact": star_fact(fact),
+        "customer_dimension": customer_dimension(fact),
+        "product_dimension": product_dimension(fact),
+        "date_dimension": date_dimension(fact),
+    }
+
+
 # ---- headline cards and slicers -----------------------------------------------
 
 def _headline(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -104,3 +104,20 @@ def test_empty_fact(spark, shop):
     assert dashboard.headline_measures(empty).collect()[0] == (D("0.00"), 0, 0, D("0.00"))
     assert dashboard.date_dimension(empty).count() == 0
     assert dashboard.calendar_mom_growth(empty).count() == 0
+
+
+def test_star_schema_keys(spark):
+    from pyspark.sql import functions as F
+
+    from orderlens.plans import reports
+    from tests.conftest import data_dir
+
+    star = dashboard.star_schema(reports.fact(spark, data_dir("odd")))
+    fact = star["star_fact"]
+    assert fact.count() == fact.select("order_id").distinct().count()
+    for dim, key in (("customer_dimension", "customer_id"), ("product_dimension", "product_id"),
+                     ("date_dimension", "order_date")):
+        d = star[dim]
+        assert d.count() == d.select(key).distinct().count(), dim
+        assert fact.join(d, key, "left_anti").count() == 0, dim
+    assert star["date_dimension"].agg(F.count(F.lit(1))).collect()[0][0] >= fact.select("order_date").distinct().count()
