@@ -58,3 +58,28 @@ def test_customers_agree(spark, rows):
     ok, msg = rows_match([tuple(r) for r in cleaning.rejected_customers(raw).collect()],
                          con.sql(sql.REJECTED_CUSTOMERS_SQL).fetchall())
     assert ok, msg
+
+
+PRICES = ["1,299.00", "$45.00", "free", "NaN", "Infinity", "1e999", "0", "-1.0", "12.345", ".5", "5.", " 7 ",
+          None, "19.99", "-99.99", "1e2", ""]
+CATEGORIES = ["Audio & Video", "AUDIO & VIDEO", "  audio  &  video  ", "Audio\t&\tVideo", "home\ndecor",
+              "home\r\n decor", None, "", "  ", "TOYS"]
+PRODUCT_NAMES = ["USB-C hub", None, "", "  ", "lamp  ÉCLAIR", "x"]
+products = st.lists(st.tuples(st.sampled_from(["P1", "P2", "p1", None]), st.sampled_from(PRODUCT_NAMES),
+                              st.sampled_from(CATEGORIES), st.sampled_from(PRICES)), min_size=1, max_size=60)
+
+
+@settings(max_examples=5, deadline=None)
+@given(products)
+def test_products_agree(spark, rows):
+    from orderlens.schemas import RAW_PRODUCTS
+
+    cols = [f.name for f in RAW_PRODUCTS.fields]
+    raw = spark.createDataFrame(rows, RAW_PRODUCTS)
+    con = _duck("shop_products", cols, rows)
+    ok, msg = rows_match([tuple(r) for r in cleaning.clean_products(raw).collect()],
+                         con.sql(sql.CLEAN_PRODUCTS_SQL).fetchall())
+    assert ok, msg
+    ok, msg = rows_match([tuple(r) for r in cleaning.rejected_products(raw).collect()],
+                         con.sql(sql.REJECTED_PRODUCTS_SQL).fetchall())
+    assert ok, msg
