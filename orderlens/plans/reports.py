@@ -14,10 +14,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, dashboard, enrich, kpis, quality, standin
-from orderlens.plans import pipeline, stages
+from orderlens.operators import cleaning, dashboard, enrich, kpis, merge, quality, standin
+from orderlens.plans import merge_run, pipeline, stages
 from orderlens.plans.workspace import new_run_dir
-from orderlens.sources import readers, sinks
+from orderlens.sources import readers, sinks, tables
 
 log = logging.getLogger("orderlens")
 
@@ -366,9 +366,6 @@ def category_revenue_shared(spark, data_dir):
 
 def merge_order_batch(spark, data_dir):
     """Clean the orders, then upsert the cleaned later batch; the merged table read back."""
-    from orderlens.plans import merge_run
-    from orderlens.sources import tables
-
     run = new_run_dir(spark, "merge")
     root = f"{run}/orders_clean"
     tables.write_next(spark, cleaning.clean_orders(readers.read_raw(spark, data_dir, "orders")), root)
@@ -379,10 +376,6 @@ def merge_order_batch(spark, data_dir):
 def monthly_revenue_after_merge(spark, data_dir):
     """Monthly revenue kept as a table by month, refreshed after the batch merge
     for only the months the batch adds to, removes from or changes."""
-    from orderlens.operators import merge
-    from orderlens.plans import merge_run
-    from orderlens.sources import tables
-
     run = new_run_dir(spark, "merge-monthly")
     products_path, root, monthly = f"{run}/products_clean", f"{run}/orders_clean", f"{run}/monthly_revenue"
     sinks.write_parquet(cleaning.clean_products(readers.read_raw(spark, data_dir, "products")), products_path)
@@ -400,8 +393,6 @@ def monthly_revenue_after_merge(spark, data_dir):
 
 def order_batch_audit(spark, data_dir):
     """Outcome counts of applying the later batch to the clean orders."""
-    from orderlens.operators import merge
-
     current = cleaning.clean_orders(readers.read_raw(spark, data_dir, "orders"))
     return merge.batch_audit(current, readers.read_order_batch(spark, data_dir))
 
