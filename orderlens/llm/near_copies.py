@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 
 from orderlens.llm.batches import bounded_slices, texts_of
 from orderlens.llm.shingles import Sketcher, shingle_sets
+from orderlens.plans.workspace import new_run_dir
 
 #: Two sets of similarity 0.8 agree in none of the bands about once in 7,000 cases.
 BANDS, ROWS = 48, 8
@@ -96,14 +97,21 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     shingle; one that is null or has no words is linked with nothing. Ids should be
     unique: rows that share one count as linked. Other columns are not read.
     """
+    spark = docs.sparkSession
     signed = sketches(docs, words, id_column, text_column).checkpoint()
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sets = signed.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
-    placed = sets.select("set_key", "node", "bands").checkpoint()
-    rows = placed.where("node is not null").select("node", F.explode("bands").alias("bucket"))
+    placed = signed.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("node")).where("node is not null").checkpoint()
+    one_each = signed.join(placed, (signed["set_key"] == placed["set_key"]) & (signed["id"] == placed["node"]), "left_semi")
+    # Dealt out by bucket once, for finding shared buckets and for picking their rows.
+    rows = one_each.select(F.col("id").alias("node"), F.explode("bands").alias("bucket")).repartition("bucket")
     shared = rows.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
     rows = rows.join(shared.select("bucket", "centre"), "bucket").checkpoint()
 
+    # Only texts in shared buckets are ever compared; later rounds read this part alone.
+    path = new_run_dir(spark, "near-copies")
+    all_texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    nodes = rows.select(F.col("node").alias("id")).distinct()
+    all_texts.join(nodes, "id", "left_semi").write.option("compression", "zstd").parquet(path)
+    texts = spark.read.parquet(path)
     pairs = rows.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     links = confirmed(pairs, texts, words, percent).checkpoint()
     tested = pairs.checkpoint()
