@@ -14,21 +14,30 @@ from pyspark.sql import Column, functions as F
 
 from orderlens.schemas import MONEY, TOTAL
 
-PRICE_DECIMAL = "decimal(18,6)"
-DISCOUNT_DECIMAL = "decimal(7,6)"
+#: Digits kept of a price (up to 10^15) and of a discount. Quantity x price then fits
+#: 38 digits exactly; its whole and its fractional part are discounted apart.
+PRICE_DECIMAL = "decimal(27,12)"
+DISCOUNT_DECIMAL = "decimal(11,10)"
 
 
 def line_revenue(quantity: Column, price: Column, discount: Column) -> Column:
-    """quantity x price x (1 - discount), rounded half away from zero to cents."""
-    q = quantity.cast("decimal(10,0)")
-    p = price.cast(PRICE_DECIMAL)
-    keep = F.lit(1).cast("decimal(1,0)") - discount.cast(DISCOUNT_DECIMAL)
-    return F.round(q * p * keep, 2).cast(MONEY)
+    """quantity x price x (1 - discount), rounded half away from zero to cents.
+
+    Exact for prices with up to 12 and discounts with up to 10 decimal places. NULL
+    where the result is too large for a money column.
+    """
+    gross = quantity.cast("decimal(10,0)") * price.try_cast(PRICE_DECIMAL)
+    keep = (F.lit(1).cast("decimal(1,0)") - discount.cast(DISCOUNT_DECIMAL)).cast(DISCOUNT_DECIMAL)
+    whole = F.floor(gross).cast("decimal(26,0)")
+    part = (gross - whole).cast("decimal(13,12)")
+    cents = F.floor((whole * keep).cast("decimal(38,10)"), F.lit(2)).cast("decimal(30,2)")
+    rest = (whole * keep - cents).cast("decimal(12,10)") + part * keep
+    return (cents + F.round(rest, 2).cast("decimal(4,2)")).try_cast(MONEY)
 
 
 def gross_value(quantity: Column, price: Column) -> Column:
-    """quantity x price rounded half away from zero to cents."""
-    return F.round(quantity.cast("decimal(10,0)") * price.cast(PRICE_DECIMAL), 2).cast(MONEY)
+    """quantity x price rounded half away from zero to cents; NULL where too large for a money column."""
+    return F.round(quantity.cast("decimal(10,0)") * price.try_cast(PRICE_DECIMAL), 2).try_cast(MONEY)
 
 
 def money_sum(c: Column) -> Column:

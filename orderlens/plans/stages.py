@@ -46,6 +46,8 @@ KPI_FILES = (
     "kpi_12_monthly_growth_rate",
     "kpi_13_daily_sales_trend",
 )
+# These grow with the customers and products: many tasks write them, in result order.
+LONG_KPIS = ("kpi_10_customers_no_orders", "kpi_11_products_never_sold")
 PARQUET_OUTPUTS = (*CLEAN_TABLES, ENRICHED, MASTER)
 KPI_JOB_THREADS = 4
 
@@ -151,7 +153,7 @@ def kpi_stage(spark: SparkSession, out_dir: str) -> DataFrame:
     products = spark.read.parquet(path_of(out_dir, "products_clean"))
     try:
         frames = kpi_frames(summary, customers, products)
-        _run_concurrently([lambda n=n, df=df: sinks.write_csv(df, kpi_path(out_dir, n), single_file=True)
+        _run_concurrently([lambda n=n, df=df: sinks.write_csv(df, kpi_path(out_dir, n), single_file=n not in LONG_KPIS)
                            for n, df in frames.items()])
     finally:
         summary.unpersist()

@@ -10,7 +10,7 @@ from orderlens.schemas import ORDER_BATCH, RAW_INPUTS
 from orderlens.sources.sinks import CSV_READ_OPTIONS
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
+def read_table(spark: SparkSession, path: str | list[str], schema: StructType | None = None,
                fmt: str = "parquet", **options) -> DataFrame:
     """Read one table. A missing input fails with FileNotFoundError naming the path.
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
     "header": "true",
@@ -44,13 +45,20 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     write_parquet(df.hint("rebalance", *partition_by), path, partition_by)
 
 
+def _plain_number(value: Column) -> Column:
+    """A double as digits with a decimal point, never with an exponent; one beyond 26 digits stays as it is."""
+    digits = F.regexp_replace(value.try_cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
+    return F.coalesce(digits, value.cast("string"))
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with a header CSV; quotes are doubled so text reads back unchanged.
 
     ``single_file`` is for small, ordered result tables (one file in result
     order); large tables are written by all tasks in parallel.
     """
-    out = df.coalesce(1) if single_file else df
+    plain = df.select(*[_plain_number(F.col(f"`{f.name}`")).alias(f.name) if f.dataType.typeName() == "double" else F.col(f"`{f.name}`") for f in df.schema])
+    out = plain.coalesce(1) if single_file else plain
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 

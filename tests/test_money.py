@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import money_ratio, percent_change, percent_of
+from orderlens.functions.money import line_revenue, money_ratio, percent_change, percent_of
 
 cents = st.integers(min_value=-10**13, max_value=10**13)
 
@@ -33,3 +33,19 @@ def test_ratios_round_half_away_from_zero(spark, rows):
             assert r.chg == (_half_up(exact) if exact >= 0 else -_half_up(-exact))
             share = a / b * 100
             assert r.share == (_half_up(share) if share >= 0 else -_half_up(-share))
+
+
+def test_revenue_is_exact_for_long_discounts_small_and_large_prices(spark):
+    rows = [(1, 1_000_000.0, 0.1234567), (2_000_000, 0.0000004, 0.0), (3, 2e12, 0.0), (1, 0.125, 0.0), (1, 0.01, 0.5), (7, 19.99, 0.15), (1, 1e300, 0.0), (1, 5.0, 1.0)]
+    df = spark.createDataFrame(rows, "q int, p double, d double")
+    got = [r[0] for r in df.select(line_revenue(F.col("q"), F.col("p"), F.col("d"))).collect()]
+    assert got == [Decimal("876543.30"), Decimal("0.80"), Decimal("6000000000000.00"), Decimal("0.13"), Decimal("0.01"), Decimal("118.94"), None, Decimal("0.00")]
+
+
+@settings(max_examples=1, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 10**9), st.integers(1, 10**12), st.integers(0, 10), st.integers(0, 10**7)), min_size=200, max_size=200))
+def test_revenue_matches_decimal_arithmetic(spark, rows):
+    data = [(q % 1000 + 1, float(Decimal(p).scaleb(-places)), float(Decimal(d).scaleb(-7))) for q, p, places, d in rows]
+    df = spark.createDataFrame(data, "q int, p double, d double")
+    got = [r[0] for r in df.select(line_revenue(F.col("q"), F.col("p"), F.col("d"))).collect()]
+    assert got == [_half_up(q * Decimal(repr(p)) * (1 - Decimal(repr(d)))) for q, p, d in data]

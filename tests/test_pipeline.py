@@ -40,6 +40,39 @@ def test_run_resumes_after_a_stop(spark):
     assert rows[("headline", "all", "total_orders")] == str(first["orders_enriched"])
 
 
+def test_new_input_in_the_same_folder_replaces_the_outputs(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/run"
+    first = {r.dataset: r.row_count for r in pipeline.run_pipeline(spark, data_dir("sf0.001"), out).collect()}
+    second = {r.dataset: r.row_count for r in pipeline.run_pipeline(spark, data_dir("odd"), out).collect()}
+    clean = stages.read_clean(spark, out)[2]
+    assert second["orders_clean"] == clean.count() == reports.clean_tables(spark, data_dir("odd"))[2].count()
+    assert first != second
+
+
+def test_stopped_run_skips_finished_stages(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/run"
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stages, "kpi_stage", stop)
+        try:
+            pipeline.run_pipeline(spark, data_dir("sf0.001"), out)
+        except KeyboardInterrupt:
+            pass
+    monkeypatch.setattr(stages, "clean_stage", stop)
+    counts = {r.dataset: r.row_count for r in pipeline.run_pipeline(spark, data_dir("sf0.001"), out).collect()}
+    assert all(n is not None for n in counts.values())
+
+
+def test_prices_are_written_without_exponent(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/prices.csv"
+    df = spark.createDataFrame([(1, 12345678.5), (2, 100.0), (3, 0.0000004), (4, None)], "id int, price double")
+    sinks.write_csv(df.orderBy("id"), path)
+    assert [r.price for r in sinks.read_csv(spark, path).orderBy("id").collect()] == ["12345678.5", "100", "0.0000004", None]
+
+
 def test_enriched_read_prunes_partitions(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/run"
     stages.clean_stage(spark, data_dir("sf0.001"), out)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Window, functions as F
 
-from orderlens.operators.ordering import salt_buckets_for, salt_of
+from orderlens.operators.ordering import salt_buckets_for
 from orderlens.plans import reports
 from tests.conftest import data_dir
 
