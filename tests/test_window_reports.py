@@ -7,8 +7,8 @@ from orderlens.plans import reports
 from tests.conftest import data_dir
 
 
-def _tie(col="order_id", buckets=64):
-    return salt_of(F.col(col), buckets)
+def _tie():
+    return F.xxhash64("order_id")
 
 
 def test_orders_enriched_windows(spark):
