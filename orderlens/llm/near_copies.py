@@ -102,9 +102,12 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     placed = signed.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("node")).where("node is not null").checkpoint()
     one_each = signed.join(placed, (signed["set_key"] == placed["set_key"]) & (signed["id"] == placed["node"]), "left_semi")
     # Dealt out by bucket once, for finding shared buckets and for picking their rows.
-    rows = one_each.select(F.col("id").alias("node"), F.explode("bands").alias("bucket")).repartition("bucket")
-    shared = rows.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
-    rows = rows.join(shared.select("bucket", "centre"), "bucket").checkpoint()
+    rows = one_each.select(F.col("id").alias("node"), F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket")).repartition("bucket")
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    rows = rows.join(shared, "bucket").checkpoint()
+    # The document that meets most others, such as the original of many edited copies, is the best centre.
+    met = rows.groupBy("node").agg(F.struct((-F.sum("members")).alias("met"), F.col("node").alias("id")).alias("place"))
+    rows = rows.drop("members").join(met, "node").checkpoint()
 
     # Only texts in shared buckets are ever compared; later rounds read this part alone.
     path = new_run_dir(spark, "near-copies")
@@ -112,25 +115,28 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     nodes = rows.select(F.col("node").alias("id")).distinct()
     all_texts.join(nodes, "id", "left_semi").write.option("compression", "zstd").parquet(path)
     texts = spark.read.parquet(path)
-    pairs = rows.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    # Sets whose sizes differ by more than the similarity allows can't be linked.
+    near_size = F.least("size", "size_a") * 100 >= F.greatest("size", "size_a") * percent
+    first = rows.groupBy("bucket").agg(F.min(F.struct("place", "size")).alias("c")).select("bucket", F.col("c.place.id").alias("a"), F.col("c.size").alias("size_a"))
+    pairs = rows.join(first, "bucket").where((F.col("node") != F.col("a")) & near_size).select("a", F.col("node").alias("b")).distinct().checkpoint()
     links = confirmed(pairs, texts, words, percent).checkpoint()
-    tested = pairs.checkpoint()
+    tested = pairs
     parts = components(links)
-    rows = rows.where("node <> centre").select("bucket", "node")
+    rows = rows.join(first, (rows["bucket"] == first["bucket"]) & (rows["node"] == first["a"]), "left_anti")
     while True:
         # Only buckets that still hold several components have pairs left to compare.
-        named = rows.join(parts, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+        named = rows.join(parts, "node", "left").select("bucket", "node", "size", "place", F.coalesce("component", "node").alias("component"))
         mixed = named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
         rows = named.join(mixed, "bucket", "left_semi").checkpoint()
         if rows.isEmpty():
             break
-        order = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        centres = rows.withColumn("place", order).where(F.col("place") <= CENTRES)
-        pairs = (centres.select("bucket", F.col("node").alias("a"), F.col("component").alias("part")).join(rows, "bucket")
-                 .where("a < node and part <> component").select("a", F.col("node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")).checkpoint()
+        order = F.row_number().over(Window.partitionBy("bucket").orderBy("place"))
+        centres = rows.withColumn("number", order).where(F.col("number") <= CENTRES)
+        pairs = (centres.select("bucket", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("place").alias("place_a"), F.col("component").alias("part")).join(rows, "bucket")
+                 .where((F.col("place_a") < F.col("place")) & (F.col("part") != F.col("component")) & near_size).select("a", F.col("node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")).checkpoint()
         found = confirmed(pairs, texts, words, percent).checkpoint()
         tested = tested.union(pairs)
-        rows = rows.join(centres.select("bucket", "node"), ["bucket", "node"], "left_anti").select("bucket", "node")
+        rows = rows.join(centres.select("bucket", "node"), ["bucket", "node"], "left_anti").drop("component")
         if not found.isEmpty():
             links = links.union(found)
             parts = components(links)
