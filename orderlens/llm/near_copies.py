@@ -1,10 +1,11 @@
 """Near-duplicate documents: MinHash bands propose pairs, full shingle sets confirm them.
 
 Documents with the same shingle set count once. In a bucket of documents that agree in
-a band, only pairs with a centre are compared, never all pairs: a star for each bucket.
-Links join documents into components. Where a bucket still holds several components,
-its next documents become centres in turn, until every pair of the bucket is compared or
-lies in one component. So a large group of copies costs one comparison for each copy.
+a band, each is paired with one centre, a star instead of all pairs. Links join documents
+into components, so a large group of copies costs one pair for each copy. Where the
+documents around a centre still form several components, those outside the largest are
+compared with the others inside tasks, in blocks of bounded size. Only links that join
+components leave a task.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from orderlens.llm.batches import bounded_slices, texts_of
 from orderlens.llm.shingles import Sketcher, shingle_sets
@@ -24,8 +24,8 @@ from orderlens.plans.workspace import new_run_dir
 
 #: Two sets of similarity 0.8 agree in none of the bands about once in 7,000 cases.
 BANDS, ROWS = 48, 8
-#: Centres of a bucket in each round after the first.
-CENTRES = 32
+#: Shingles in a block of documents that are compared with each other in one task.
+BLOCK_SHINGLES = 2_000_000
 
 
 def sketches(docs: DataFrame, words: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -68,6 +68,44 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return full.where(alike("a", "text_a", "text_b")).select("a", "b")
 
 
+def joining_links(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between components of a group, enough to join all that are linked.
+
+    ``groups`` holds (centre, node, size, component, outside), and documents marked as
+    outside are compared with all others. A large group is cut into blocks, and each pair
+    of blocks is a task's work.
+    """
+    id_type = texts.schema["id"].dataType
+
+    def compare(rows: pa.Table) -> pa.Table:
+        sets = [s for batch in bounded_slices(rows.to_batches(), "text") for s in shingle_sets(texts_of(batch, "text"), words)]
+        sizes = np.array([*map(len, sets)])
+        order = np.argsort(sizes, kind="stable")
+        sizes, starts = sizes[order], np.r_[0, np.cumsum(sizes[order])]
+        distinct, place = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+        part = np.unique(rows["component"].to_numpy(), return_inverse=True)[1][order]
+        held, links = np.zeros(len(distinct), bool), []
+        for x in np.flatnonzero(rows["outside"].to_numpy()[order]):
+            # Sets whose sizes differ by more than the similarity allows can't be linked.
+            low, high = np.searchsorted(sizes * 100, sizes[x] * percent), np.searchsorted(sizes * percent, sizes[x] * 100, "right")
+            own = place[starts[x]:starts[x + 1]]
+            held[own] = True
+            both = np.add.reduceat(held[place[starts[low]:starts[high]]], starts[low:high] - starts[low], dtype=np.int64)
+            held[own] = False
+            linked = low + np.flatnonzero((100 * both >= percent * (sizes[x] + sizes[low:high] - both)) & (part[low:high] != part[x]))
+            joined, first = np.unique(part[linked], return_index=True)
+            links += [(order[x], order[y]) for y in linked[first]]
+            part[np.isin(part, joined)] = part[x]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": rows["node"].take(pa.array(a)), "b": rows["node"].take(pa.array(b))})
+
+    blocks = groups.groupBy("centre").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    cells = groups.join(blocks, "centre").withColumn("own", own).withColumn("other", other)
+    cells = cells.select("centre", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component", "outside")
+    return cells.join(texts.withColumnRenamed("id", "node"), "node").groupBy("centre", "i", "j").applyInArrow(compare, f"a {id_type.simpleString()}, b {id_type.simpleString()}")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b); a component is named by its smallest node.
 
@@ -109,7 +147,7 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     met = rows.groupBy("node").agg(F.struct((-F.sum("members")).alias("met"), F.col("node").alias("id")).alias("place"))
     rows = rows.drop("members").join(met, "node").checkpoint()
 
-    # Only texts in shared buckets are ever compared; later rounds read this part alone.
+    # Only texts in shared buckets are ever compared; both comparisons read this part alone.
     path = new_run_dir(spark, "near-copies")
     all_texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     nodes = rows.select(F.col("node").alias("id")).distinct()
@@ -120,26 +158,16 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     first = rows.groupBy("bucket").agg(F.min(F.struct("place", "size")).alias("c")).select("bucket", F.col("c.place.id").alias("a"), F.col("c.size").alias("size_a"))
     pairs = rows.join(first, "bucket").where((F.col("node") != F.col("a")) & near_size).select("a", F.col("node").alias("b")).distinct().checkpoint()
     links = confirmed(pairs, texts, words, percent).checkpoint()
-    tested = pairs
     parts = components(links)
-    rows = rows.join(first, (rows["bucket"] == first["bucket"]) & (rows["node"] == first["a"]), "left_anti")
-    while True:
-        # Only buckets that still hold several components have pairs left to compare.
-        named = rows.join(parts, "node", "left").select("bucket", "node", "size", "place", F.coalesce("component", "node").alias("component"))
-        mixed = named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
-        rows = named.join(mixed, "bucket", "left_semi").checkpoint()
-        if rows.isEmpty():
-            break
-        order = F.row_number().over(Window.partitionBy("bucket").orderBy("place"))
-        centres = rows.withColumn("number", order).where(F.col("number") <= CENTRES)
-        pairs = (centres.select("bucket", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("place").alias("place_a"), F.col("component").alias("part")).join(rows, "bucket")
-                 .where((F.col("place_a") < F.col("place")) & (F.col("part") != F.col("component")) & near_size).select("a", F.col("node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")).checkpoint()
-        found = confirmed(pairs, texts, words, percent).checkpoint()
-        tested = tested.union(pairs)
-        rows = rows.join(centres.select("bucket", "node"), ["bucket", "node"], "left_anti").drop("component")
-        if not found.isEmpty():
-            links = links.union(found)
-            parts = components(links)
+    # Documents around the same centre may also be linked with each other, unless one component holds them all.
+    around = rows.join(first, "bucket").where(F.col("node") != F.col("a")).select(F.col("a").alias("centre"), "node", "size").distinct()
+    named = around.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
+    shares = named.groupBy("centre", "component").agg(F.count(F.lit(1)).alias("members"))
+    largest = shares.groupBy("centre").agg(F.max(F.struct("members", "component")).alias("most"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    groups = named.join(largest.select("centre", "most"), "centre").withColumn("outside", F.col("component") != F.col("most.component")).drop("most").checkpoint()
+    found = joining_links(groups, texts, words, percent).checkpoint()
+    if not found.isEmpty():
+        parts = components(links.union(found))
     named = placed.select("set_key", "node").join(parts, "node", "left").select("set_key", F.coalesce("component", "node").alias("component")).checkpoint()
     result = signed.select("id", "n_shingles", "set_key").join(named, "set_key", "left")
     component = F.coalesce("component", "id")
