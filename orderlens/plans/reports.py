@@ -65,6 +65,13 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.clean_stage(spark, data_dir, new_run_dir(spark, "audit"))
 
 
+def clean_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Written type, row count and NULL count of every column of the clean tables, to compare with ``raw_inspection``."""
+    out_dir = new_run_dir(spark, "profile")
+    stages.clean_stage(spark, data_dir, out_dir)
+    return quality.raw_inspection(dict(zip(stages.CLEAN_TABLES, stages.read_clean(spark, out_dir))))
+
+
 def raw_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     c, p, o = raw_tables(spark, data_dir)
     return quality.raw_inspection({"shop_customers": c, "shop_products": p, "shop_orders": o})
