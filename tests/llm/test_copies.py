@@ -3,6 +3,7 @@
 import random
 import re
 
+from orderlens.llm import near_copies
 from orderlens.llm.exact_copies import find_copies
 from orderlens.llm.near_copies import components, find_near_copies
 from tests.llm.conftest import ODD_TEXTS
@@ -60,3 +61,20 @@ def test_components_of_a_long_chain(llm_spark):
     links = llm_spark.range(200).selectExpr("id + 1 as a", "id as b").union(llm_spark.createDataFrame([(501, 500)], "a long, b long"))
     got = {r.node: r.component for r in components(links).collect()}
     assert all(got[i] == 0 for i in range(1, 201)) and got[501] == 500
+
+
+def test_blocks_join_what_is_linked(llm_spark, monkeypatch):
+    # Made-up texts: chains of copies, each with one more word replaced than the last.
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 300)
+    rng, texts = random.Random(5), []
+    for chain in range(3):
+        words = [f"c{chain}w{i}" for i in range(80)]
+        for step in range(10):
+            texts.append(" ".join(words))
+            words[rng.randrange(80)] = f"c{chain}s{step}"
+    rows = [("x", i, 77, i, True, t) for i, t in enumerate(texts)]
+    groups = llm_spark.createDataFrame(rows, "centre string, node long, size long, component long, outside boolean, id_text string")
+    links = near_copies.joining_links(groups.drop("id_text"), groups.selectExpr("node as id", "id_text as text"), 4, 80)
+    found = {r.node: r.component for r in components(links).collect()}
+    assert found == {i: i // 10 * 10 for i in range(30) if i % 10}
+    assert links.count() < 30 * 29 // 2
