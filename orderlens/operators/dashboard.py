@@ -111,6 +111,34 @@ def sliced_measures(fact: DataFrame, years: Sequence[int] = (), months: Sequence
     return _headline(kept)
 
 
+SLICERS = {"order_year": "all_years", "order_month": "all_months", "state": "all_states", "category": "all_categories"}
+
+
+def slicer_cube(fact: DataFrame) -> DataFrame:
+    """Headline measures and distinct customers for every choice of the year, month,
+    state and category slicers; ``all_...`` is true where a slicer is left open.
+
+    The fact is first summed per customer and slicer values, so the sixteen groupings
+    multiply those sums and not the orders. One empty row keeps the total over all
+    slicers present without any order.
+    """
+    sums = fact.groupBy(*SLICERS, "customer_id").agg(
+        money_sum(F.col("revenue")).alias("revenue"), _rows().alias("orders"), F.sum("quantity").cast("long").alias("units"))
+    empty = fact.sparkSession.range(1).select(
+        *[F.lit(None).cast(sums.schema[c].dataType).alias(c) for c in (*SLICERS, "customer_id")],
+        _zero().alias("revenue"), F.lit(0).cast("long").alias("orders"), F.lit(0).cast("long").alias("units"))
+    cube = sums.unionByName(empty).cube(*SLICERS).agg(
+        *[(F.grouping(c) == 1).alias(flag) for c, flag in SLICERS.items()],
+        F.coalesce(money_sum(F.col("revenue")), _zero()).alias("total_revenue"),
+        F.sum("orders").cast("long").alias("total_orders"), F.sum("units").cast("long").alias("total_units"),
+        F.countDistinct("customer_id").alias("unique_customers"))
+    everything = F.col("all_years") & F.col("all_months") & F.col("all_states") & F.col("all_categories")
+    average = F.coalesce(money_ratio(F.col("total_revenue"), F.col("total_orders")), _zero())
+    return cube.where((F.col("total_orders") > 0) | everything).select(
+        *SLICERS, *SLICERS.values(), "total_revenue", "total_orders", "total_units",
+        average.alias("average_order_value"), "unique_customers")
+
+
 # ---- monthly trends on a gap-free month spine --------------------------------------
 
 def _calendar_months(fact: DataFrame) -> DataFrame:

@@ -21,17 +21,26 @@ ENRICHED_COLUMNS = FACT_COLUMNS + (
 )
 
 
+def _new_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with its text key computed anew, so that Spark no longer takes the rows as partitioned by it.
+
+    Adaptive execution splits a hot key only in a join whose two sides were shuffled for
+    that join. A side just grouped by the key would be joined where it lies, and a
+    grouping right after the join would ask for the join's partitions as they are.
+    """
+    return df.withColumn(key, F.concat(F.col(key), F.lit("")))
+
+
 def join_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Inner join: orders for unknown or rejected products disappear."""
-    return orders.join(products.select("product_id", "product_name", "category", "price"), "product_id", "inner")
+    known = _new_key(products.select("product_id", "product_name", "category", "price"), "product_id")
+    return _new_key(orders.join(known, "product_id", "inner"), "product_id")
 
 
 def join_customers(df: DataFrame, customers: DataFrame) -> DataFrame:
     """Left join: orders of unknown customers stay with NULL customer columns."""
-    return df.join(
-        customers.select("customer_id", "customer_name", "city", "state", "registration_date"),
-        "customer_id", "left",
-    )
+    known = _new_key(customers.select("customer_id", "customer_name", "city", "state", "registration_date"), "customer_id")
+    return _new_key(df.join(known, "customer_id", "left"), "customer_id")
 
 
 def add_revenue(df: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from orderlens.functions import parse
 from orderlens.functions.money import rounded_quotient
 from orderlens.functions.text import category_name, state_name
 
@@ -137,3 +139,43 @@ def hot_key_report(orders: DataFrame, columns=("customer_id", "product_id", "ord
         .select("column_name", "rank", "key", "rows", "share_pct")
         .orderBy("column_name", "rank")
     )
+
+
+def _failed_rows(df: DataFrame, table_name: str, checks: Mapping[str, Column]) -> DataFrame:
+    """(table_name, check_name, rows_checked, rows_failed) of checks on single rows, in one pass."""
+    one = df.agg(_rows().alias("n"), *[F.count_if(failed).alias(name) for name, failed in checks.items()])
+    return one.select(F.inline(F.array(*[
+        F.struct(F.lit(table_name).alias("table_name"), F.lit(name).alias("check_name"),
+                 F.col("n").alias("rows_checked"), F.col(name).alias("rows_failed")) for name in checks])))
+
+
+def _unknown_ids(df: DataFrame, table_name: str, check_name: str, key: str, known: DataFrame) -> DataFrame:
+    """The rows whose id isn't NULL and not among the known ones. Rows are counted per id before the join."""
+    ids = known.select(F.col(key).alias("known_id")).where(F.col("known_id").isNotNull()).distinct()
+    per_id = df.groupBy(key).agg(_rows().alias("n")).join(ids, F.col(key) == F.col("known_id"), "left")
+    failed = F.when(F.col(key).isNotNull() & F.col("known_id").isNull(), F.col("n"))
+    return per_id.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows_checked"), F.coalesce(F.sum(failed), F.lit(0)).alias("rows_failed")).select(
+        F.lit(table_name).alias("table_name"), F.lit(check_name).alias("check_name"), "rows_checked", "rows_failed")
+
+
+def data_quality_checks(customers: DataFrame, products: DataFrame, deliveries: Mapping[str, DataFrame]) -> DataFrame:
+    """Per raw table and cleaning rule, the rows that break it; for the order tables
+    also the rows that name an unknown customer or product. Every row counts by itself."""
+    bad_id = F.col("order_id").isNull() | F.col("customer_id").isNull() | F.col("product_id").isNull()
+    parts = [
+        _failed_rows(customers, "shop_customers", {
+            "missing_id": F.col("customer_id").isNull(), "missing_name": F.col("customer_name").isNull(),
+            "bad_date": parse.strict_date(F.col("registration_date")).isNull()}),
+        _failed_rows(products, "shop_products", {
+            "missing_id": F.col("product_id").isNull(), "bad_price": parse.price_value(F.col("price")).isNull()}),
+    ]
+    for name, orders in deliveries.items():
+        parts += [
+            _failed_rows(orders, name, {
+                "missing_id": bad_id, "bad_quantity": parse.quantity_value(F.col("quantity")).isNull(),
+                "bad_discount": ~parse.discount_ok(parse.discount_value(F.col("discount"))),
+                "bad_date": parse.strict_date(F.col("order_date")).isNull()}),
+            _unknown_ids(orders, name, "unknown_customer", "customer_id", customers),
+            _unknown_ids(orders, name, "unknown_product", "product_id", products),
+        ]
+    return reduce(DataFrame.unionByName, parts)

@@ -14,10 +14,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, dashboard, enrich, kpis, merge, quality, standin
-from orderlens.plans import merge_run, pipeline, stages
+from orderlens.operators import cleaning, customers, dashboard, enrich, kpis, merge, quality, standin
+from orderlens.plans import delivery, fact_reports, merge_run, pipeline, stages
 from orderlens.plans.workspace import new_run_dir
 from orderlens.sources import readers, sinks, tables
+from orderlens.streaming import orders as stream_jobs
 
 log = logging.getLogger("orderlens")
 
@@ -84,6 +85,13 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
         {"shop_customers": c, "shop_products": p, "shop_orders": o, "shop_order_batch": b})
 
 
+def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every raw table that break a cleaning rule or name an unknown customer or product."""
+    c, p, o = raw_tables(spark, data_dir)
+    return quality.data_quality_checks(
+        c, p, {"shop_orders": o, "shop_order_batch": readers.read_order_batch(spark, data_dir)})
+
+
 def state_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.state_spelling_map(readers.read_raw(spark, data_dir, "customers"))
 
@@ -244,6 +252,14 @@ def top_products_per_category(spark, data_dir, n: int = 10):
     return kpis.top_products_per_category(fact(spark, data_dir), n)
 
 
+def customer_rfm_scores(spark, data_dir):
+    return customers.customer_rfm_scores(fact(spark, data_dir))
+
+
+def customer_retention(spark, data_dir):
+    return customers.customer_retention(fact(spark, data_dir))
+
+
 def approx_unique_customers_by_state(spark, data_dir):
     return kpis.approx_unique_customers_by_state(fact(spark, data_dir))
 
@@ -262,6 +278,10 @@ def sliced_measures(spark, data_dir, years=(), months=(), states=(), categories=
     return dashboard.sliced_measures(fact(spark, data_dir), years, months, states, categories)
 
 
+def slicer_cube(spark, data_dir):
+    return dashboard.slicer_cube(fact(spark, data_dir))
+
+
 def calendar_mom_growth(spark, data_dir):
     return dashboard.calendar_mom_growth(fact(spark, data_dir))
 
@@ -349,13 +369,64 @@ def run_summary(spark, data_dir, out_dir: str | None = None):
 
 
 def kpi_reconciliation(spark, data_dir):
-    """Cross-check the KPIs; fails when a check does not hold."""
-    c, p, o = clean_tables(spark, data_dir)
-    checks = pipeline.kpi_reconciliation(enrich.order_fact(c, p, o), c, p)
-    rows = checks.collect()  # six checks
-    out = spark.createDataFrame(rows, checks.schema)
-    pipeline.assert_reconciled(out)
-    return out
+    """Run the pipeline and cross-check what it wrote; fails when a check does not hold."""
+    out_dir = new_run_dir(spark, "run")
+    pipeline.run_pipeline(spark, data_dir, out_dir)
+    checks = pipeline.kpi_reconciliation(spark, out_dir)
+    pipeline.assert_reconciled(checks)
+    return checks
+
+
+def dashboard_run(spark, data_dir):
+    """Run the pipeline, then write every dashboard table from what it wrote."""
+    out_dir = new_run_dir(spark, "run")
+    pipeline.run_pipeline(spark, data_dir, out_dir)
+    return fact_reports.write_dashboard(spark, out_dir, stages.path_of(out_dir, "dashboard"))
+
+
+def incremental_run(spark, data_dir):
+    """Run the pipeline, then bring its outputs up to date with the later order batch."""
+    out_dir = new_run_dir(spark, "run")
+    pipeline.run_pipeline(spark, data_dir, out_dir)
+    return delivery.apply_delivery(spark, out_dir, readers.read_order_batch(spark, data_dir))
+
+
+def report_from_csv(spark, csv_dir, report: str = "customer_lifetime_summary"):
+    """Any report over the order fact, from the raw tables as CSV files in ``csv_dir``."""
+    c, p, o = readers.read_raw_inputs(spark, csv_dir, "csv")
+    c, p, o = cleaning.clean_customers(c), cleaning.clean_products(p), cleaning.clean_orders(o)
+    return fact_reports.fact_report(report, c, p, enrich.order_fact(c, p, o))
+
+
+# ---- streams of raw order files ---------------------------------------------------------
+
+def _stream_run(spark, data_dir, label: str) -> tuple[str, str, DataFrame]:
+    """(the order files to stream, a folder for the run, the written clean products)."""
+    run = new_run_dir(spark, label)
+    sinks.write_parquet(cleaning.clean_products(readers.read_raw(spark, data_dir, "products")), f"{run}/products_clean")
+    # A pattern matches the table both as a single file and as a folder of files.
+    return readers.raw_path(data_dir, "shop_orders") + "*", run, spark.read.parquet(f"{run}/products_clean")
+
+
+def streaming_clean_orders(spark, data_dir):
+    """Stream the raw order files into a table of clean orders; the table read back."""
+    source, run = readers.raw_path(data_dir, "shop_orders") + "*", new_run_dir(spark, "stream-clean")
+    stream_jobs.run_clean_orders(spark, source, f"{run}/out", f"{run}/checkpoint")
+    return stream_jobs.read_stream_table(spark, f"{run}/out/orders_clean", stream_jobs.CLEAN_ORDERS_SCHEMA)
+
+
+def streaming_daily_revenue(spark, data_dir):
+    """Stream the raw order files into the daily sales table; the table read back."""
+    source, run, products = _stream_run(spark, data_dir, "stream-daily")
+    stream_jobs.run_daily_revenue(spark, source, products, f"{run}/daily", f"{run}/checkpoint")
+    return stream_jobs.read_daily_revenue(spark, f"{run}/daily")
+
+
+def streaming_category_revenue(spark, data_dir):
+    """Stream the raw order files into revenue per category; the table read back."""
+    source, run, products = _stream_run(spark, data_dir, "stream-category")
+    stream_jobs.run_category_revenue(spark, source, products, f"{run}/category", f"{run}/checkpoint")
+    return stream_jobs.read_category_revenue(spark, f"{run}/category")
 
 
 # ---- shared benchmark tables ---------------------------------------------------------------

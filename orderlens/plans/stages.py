@@ -153,14 +153,14 @@ def kpi_stage(spark: SparkSession, out_dir: str) -> DataFrame:
     products = spark.read.parquet(path_of(out_dir, "products_clean"))
     try:
         frames = kpi_frames(summary, customers, products)
-        _run_concurrently([lambda n=n, df=df: sinks.write_csv(df, kpi_path(out_dir, n), single_file=n not in LONG_KPIS)
+        run_concurrently([lambda n=n, df=df: sinks.write_csv(df, kpi_path(out_dir, n), single_file=n not in LONG_KPIS)
                            for n, df in frames.items()])
     finally:
         summary.unpersist()
     return kpi_counts(spark, out_dir)
 
 
-def _run_concurrently(jobs, workers: int = KPI_JOB_THREADS):
+def run_concurrently(jobs, workers: int = KPI_JOB_THREADS):
     """Submit independent Spark jobs from a few driver threads so their small
     stages overlap on the executors; the first failure is raised."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -168,7 +168,7 @@ def _run_concurrently(jobs, workers: int = KPI_JOB_THREADS):
 
 
 def kpi_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = _run_concurrently([lambda k=k: sinks.read_csv(spark, kpi_path(out_dir, k)).count() for k in KPI_FILES])
+    counts = run_concurrently([lambda k=k: sinks.read_csv(spark, kpi_path(out_dir, k)).count() for k in KPI_FILES])
     rows = [(f"{k}.csv", n) for k, n in zip(KPI_FILES, counts)]
     return spark.createDataFrame(rows, "kpi_file string, row_count bigint")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlens.schemas import ORDER_BATCH, RAW_INPUTS
-from orderlens.sources.sinks import CSV_READ_OPTIONS
+from orderlens.sources.sinks import RAW_CSV_OPTIONS
 
 
 def read_table(spark: SparkSession, path: str | list[str], schema: StructType | None = None,
@@ -15,14 +15,14 @@ def read_table(spark: SparkSession, path: str | list[str], schema: StructType |
     """Read one table. A missing input fails with FileNotFoundError naming the path.
 
     With ``schema`` the reader never infers types, so one odd value (``N/A`` in a
-    date column) cannot change a column's type. For CSV an empty field is NULL
-    and a quoted empty field ``""`` is the empty string.
+    date column) cannot change a column's type. In a CSV file an empty field is
+    NULL, quoted or not.
     """
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.options(**CSV_READ_OPTIONS)
+        reader = reader.options(**RAW_CSV_OPTIONS)
     if options:
         reader = reader.options(**options)
     try:

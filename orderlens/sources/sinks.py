@@ -20,7 +20,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# On read, an unquoted empty field is NULL and a quoted "" is the empty string:
+# Raw exports: values may hold line breaks, and an empty field is NULL, quoted or not.
+RAW_CSV_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
+# On reading back what ``write_csv`` wrote, an unquoted empty field is NULL and a quoted "" is the empty string:
 # the NULL marker is set to a character that never occurs in text, which keeps
 # the parser from folding the two together.
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000"}
