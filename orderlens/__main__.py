@@ -1,7 +1,9 @@
 """Command line: run the batch pipeline, write one report, or apply an order batch.
 
     python -m orderlens run    --data DIR --out DIR [--format parquet|csv]
-    python -m orderlens report NAME --data DIR --out PATH [--format parquet|csv]
+    python -m orderlens report NAME --data DIR --out PATH [--format parquet|csv] [--source parquet|csv|run]
+    python -m orderlens deliver --run DIR --batch FILE
+    python -m orderlens dashboard --run DIR --out DIR
     python -m orderlens merge  --orders-table DIR --batch FILE --quarantine DIR
 
 On a cluster, pass the same arguments to ``spark-submit orderlens/__main__.py``;
@@ -21,7 +23,7 @@ def _report_names():
 
     return sorted(n for n, f in vars(reports).items()
                   if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == reports.__name__
-                  and n not in {"raw_tables", "clean_tables", "fact"})
+                  and n not in {"raw_tables", "clean_tables", "fact", "report_from_csv"})
 
 
 def main(argv=None) -> int:
@@ -36,6 +38,14 @@ def main(argv=None) -> int:
     rep.add_argument("--data", required=True)
     rep.add_argument("--out", required=True)
     rep.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    rep.add_argument("--source", default="parquet", choices=["parquet", "csv", "run"],
+                     help="what --data holds: raw tables as Parquet or CSV, or a finished run")
+    dlv = sub.add_parser("deliver", help="bring a finished run up to date with a raw order batch")
+    dlv.add_argument("--run", required=True)
+    dlv.add_argument("--batch", required=True)
+    dsh = sub.add_parser("dashboard", help="write the dashboard tables of a finished run")
+    dsh.add_argument("--run", required=True)
+    dsh.add_argument("--out", required=True)
     mrg = sub.add_parser("merge", help="apply a raw order batch to a versioned clean orders table")
     mrg.add_argument("--orders-table", required=True)
     mrg.add_argument("--batch", required=True)
@@ -48,14 +58,32 @@ def main(argv=None) -> int:
 
         pipeline.run_pipeline(spark, args.data, args.out, args.format).show(50, truncate=False)
     elif args.command == "report":
-        from orderlens.plans import reports
+        from orderlens.plans import fact_reports, reports
         from orderlens.sources import sinks
 
-        df = getattr(reports, args.name)(spark, args.data)
+        if args.source != "parquet" and args.name not in fact_reports.FACT_REPORTS:
+            parser.error(f"{args.name} needs the raw tables as Parquet")
+        if args.source == "run":
+            df = fact_reports.report_of_run(spark, args.data, args.name)
+        elif args.source == "csv":
+            df = reports.report_from_csv(spark, args.data, args.name)
+        else:
+            df = getattr(reports, args.name)(spark, args.data)
         if args.format == "csv":
             sinks.write_csv(df, args.out)
         else:
             sinks.write_parquet(df, args.out)
+    elif args.command == "deliver":
+        from orderlens.plans import delivery
+        from orderlens.schemas import RAW_ORDERS
+        from orderlens.sources import readers
+
+        batch = readers.read_table(spark, args.batch, RAW_ORDERS)
+        delivery.apply_delivery(spark, args.run, batch).show(50, truncate=False)
+    elif args.command == "dashboard":
+        from orderlens.plans import fact_reports
+
+        fact_reports.write_dashboard(spark, args.run, args.out).show(50, truncate=False)
     else:
         from orderlens.plans import merge_run
         from orderlens.schemas import RAW_ORDERS

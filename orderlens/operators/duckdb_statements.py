@@ -406,3 +406,63 @@ def _hot(col: str) -> str:
 
 HOT_KEY_REPORT_SQL = ("SELECT * FROM (" + " UNION ALL ".join(_hot(c) for c in ("customer_id", "product_id", "order_date"))
                       + ") ORDER BY column_name, rank")
+
+
+# ---- slicers, customer scores, retention and delivery checks ------------------------------------
+
+SLICER_CUBE_SQL = FACT_CTE + f"""SELECT order_year, order_month, state, category,
+  grouping(order_year) = 1 AS all_years, grouping(order_month) = 1 AS all_months,
+  grouping(state) = 1 AS all_states, grouping(category) = 1 AS all_categories,
+  COALESCE({_money('sum(revenue)')}, 0) AS total_revenue, count(*) AS total_orders,
+  CAST(COALESCE(sum(quantity), 0) AS BIGINT) AS total_units,
+  COALESCE({_avg('sum(revenue)', 'count(*)')}, 0) AS average_order_value, count(DISTINCT customer_id) AS unique_customers
+FROM f GROUP BY CUBE (order_year, order_month, state, category)"""
+
+CUSTOMER_RFM_SCORES_SQL = FACT_CTE + f""", c AS (
+  SELECT customer_id, customer_name, max(order_date) AS last_order_date,
+    CAST(date_diff('day', max(order_date), (SELECT max(order_date) FROM f)) AS INTEGER) AS recency_days,
+    count(*) AS order_count, {_money('sum(revenue)')} AS total_revenue
+  FROM f WHERE customer_name IS NOT NULL GROUP BY 1, 2)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY total_revenue) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
+FROM c"""
+
+CUSTOMER_RETENTION_SQL = FACT_CTE + f""", m AS (
+  SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month FROM f WHERE customer_name IS NOT NULL),
+first AS (SELECT customer_id, min(month) AS cohort FROM m GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM first GROUP BY 1),
+grid AS (SELECT cohort, cohort_size, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM m), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM sizes),
+active AS (SELECT cohort, month, count(*) AS n FROM m JOIN first USING (customer_id) GROUP BY 1, 2)
+SELECT strftime(g.cohort, '%Y-%m') AS cohort_month, CAST(date_diff('month', g.cohort, g.month) AS INTEGER) AS months_since,
+  cohort_size, COALESCE(n, 0) AS active_customers,
+  {_ratio('CAST(COALESCE(n, 0) AS HUGEINT) * 10000', 'CAST(cohort_size AS HUGEINT)')} AS retention_pct
+FROM grid g LEFT JOIN active a ON a.cohort = g.cohort AND a.month = g.month ORDER BY 1, 2"""
+
+
+def _failed(table: str, check: str, condition: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{check}' AS check_name, count(*) AS rows_checked, "
+            f"count(*) FILTER (WHERE {condition}) AS rows_failed FROM {table}")
+
+
+def _failed_orders(table: str) -> list[str]:
+    return [
+        _failed(table, "missing_id", "order_id IS NULL OR customer_id IS NULL OR product_id IS NULL"),
+        _failed(table, "bad_quantity", f"NOT COALESCE({_number('quantity')} >= 1 AND {_number('quantity')} < 2147483648, false)"),
+        _failed(table, "bad_discount", f"COALESCE({_number('discount')} NOT BETWEEN 0 AND 1, false)"),
+        _failed(table, "bad_date", f"{_date('order_date')} IS NULL"),
+        _failed(table, "unknown_customer", "customer_id IS NOT NULL AND customer_id NOT IN "
+                "(SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)"),
+        _failed(table, "unknown_product", "product_id IS NOT NULL AND product_id NOT IN "
+                "(SELECT product_id FROM shop_products WHERE product_id IS NOT NULL)"),
+    ]
+
+
+DATA_QUALITY_CHECKS_SQL = " UNION ALL ".join([
+    _failed("shop_customers", "missing_id", "customer_id IS NULL"),
+    _failed("shop_customers", "missing_name", "customer_name IS NULL"),
+    _failed("shop_customers", "bad_date", f"{_date('registration_date')} IS NULL"),
+    _failed("shop_products", "missing_id", "product_id IS NULL"),
+    _failed("shop_products", "bad_price", f"NOT COALESCE({_number('price')} > 0 AND isfinite({_number('price')}), false)"),
+    *_failed_orders("shop_orders"), *_failed_orders("shop_order_batch")])

@@ -10,3 +10,11 @@ def test_report_command_writes_the_report(spark):
     assert main(["report", "revenue_by_category", "--data", data_dir("sf0.001"), "--out", out, "--format", "csv"]) == 0
     rows = sinks.read_csv(spark, out).collect()
     assert len(rows) > 0 and rows[0].category is not None
+
+
+def test_reports_over_a_finished_run(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert main(["run", "--data", data_dir("odd"), "--out", f"{base}/run"]) == 0
+    assert main(["report", "weekly_revenue", "--data", f"{base}/run", "--out", f"{base}/of_run", "--source", "run"]) == 0
+    assert main(["report", "weekly_revenue", "--data", data_dir("odd"), "--out", f"{base}/of_raw"]) == 0
+    assert sorted(spark.read.parquet(f"{base}/of_run").collect()) == sorted(spark.read.parquet(f"{base}/of_raw").collect())

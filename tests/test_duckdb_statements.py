@@ -34,6 +34,20 @@ CASES = {
     "category_revenue_shared": (reports.category_revenue_shared, sql.CATEGORY_REVENUE_SHARED_SQL, True),
     "order_batch_audit": (reports.order_batch_audit, sql.ORDER_BATCH_AUDIT_SQL, True),
     "hot_key_report": (reports.hot_key_report, sql.HOT_KEY_REPORT_SQL, True),
+    "cleaning_audit": (reports.cleaning_audit, sql.CLEANING_AUDIT_SQL, False),
+    "monthly_category_revenue": (reports.monthly_category_revenue, sql.MONTHLY_CATEGORY_REVENUE_SQL, True),
+    "monthly_state_revenue": (reports.monthly_state_revenue, sql.MONTHLY_STATE_REVENUE_SQL, True),
+    "state_category_revenue": (reports.state_category_revenue, sql.STATE_CATEGORY_REVENUE_SQL, False),
+    "registration_cohort_revenue": (reports.registration_cohort_revenue, sql.REGISTRATION_COHORT_REVENUE_SQL, False),
+    "top_products_per_category": (reports.top_products_per_category, sql.TOP_PRODUCTS_PER_CATEGORY_SQL, False),
+    "revenue_by_weekday": (reports.revenue_by_weekday, sql.REVENUE_BY_WEEKDAY_SQL, True),
+    "top_products_detail": (reports.top_products_detail, sql.TOP_PRODUCTS_DETAIL_SQL, True),
+    "top_customers": (reports.top_customers, sql.TOP_CUSTOMERS_SQL, True),
+    "top_products": (reports.top_products, sql.TOP_PRODUCTS_SQL, True),
+    "slicer_cube": (reports.slicer_cube, sql.SLICER_CUBE_SQL, False),
+    "customer_rfm_scores": (reports.customer_rfm_scores, sql.CUSTOMER_RFM_SCORES_SQL, False),
+    "customer_retention": (reports.customer_retention, sql.CUSTOMER_RETENTION_SQL, True),
+    "data_quality_checks": (reports.data_quality_checks, sql.DATA_QUALITY_CHECKS_SQL, False),
 }
 
 

@@ -1,3 +1,4 @@
+import shutil
 import tempfile
 from decimal import Decimal as D
 
@@ -49,6 +50,16 @@ def test_apply_batch_is_versioned_and_idempotent(spark):
     assert rejected == {"O21": "bad_quantity"}
 
 
+def test_old_versions_can_be_deleted(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    assert tables.latest_version(spark, root) == 0
+    for n in (1, 2):
+        assert tables.write_next(spark, spark.range(n), root) == n
+    shutil.rmtree(tables.version_path(root, 1))
+    assert tables.read_latest(spark, root).count() == 2
+    assert tables.write_next(spark, spark.range(3), root) == 3
+
+
 def test_monthly_after_merge_equals_full_recompute(spark):
     d = data_dir("sf0.001")
     got = [tuple(r) for r in reports.monthly_revenue_after_merge(spark, d).collect()]

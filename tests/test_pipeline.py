@@ -3,6 +3,8 @@ import shutil
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from orderlens.plans import pipeline, reports, stages
 from orderlens.sources import sinks
 from tests.conftest import data_dir
@@ -83,9 +85,32 @@ def test_enriched_read_prunes_partitions(spark):
     assert df.select("order_month").distinct().collect()[0].order_month == 2
 
 
-def test_kpi_reconciliation_passes(spark):
-    checks = reports.kpi_reconciliation(spark, data_dir("odd")).collect()
-    assert len(checks) == 6 and all(r.passed for r in checks)
+def test_kpi_reconciliation_reads_the_written_files(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/run"
+    pipeline.run_pipeline(spark, data_dir("odd"), out)
+    checks = pipeline.kpi_reconciliation(spark, out)
+    assert checks.count() == 6
+    pipeline.assert_reconciled(checks)
+    # One month lost from its file.
+    months = sinks.read_csv(spark, stages.kpi_path(out, "kpi_02_monthly_revenue")).collect()
+    sinks.write_csv(spark.createDataFrame(months[1:]), stages.kpi_path(out, "kpi_02_monthly_revenue"))
+    failed = pipeline.kpi_reconciliation(spark, out)
+    assert [r.check_name for r in failed.where("not passed").collect()] == ["monthly_vs_total"]
+    with pytest.raises(pipeline.RunFailed):
+        pipeline.assert_reconciled(failed)
+
+
+def test_master_csv_holds_the_rows_of_the_parquet_copy(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/run"
+    pipeline.run_pipeline(spark, data_dir("odd"), out)
+    parquet = spark.read.parquet(stages.path_of(out, stages.MASTER))
+    csv = sinks.read_csv(spark, stages.path_of(out, stages.MASTER_CSV), parquet.schema)
+    assert parquet.count() > 0 and parquet.exceptAll(csv).isEmpty() and csv.exceptAll(parquet).isEmpty()
+
+
+def test_missing_input_names_the_table(spark):
+    with pytest.raises(FileNotFoundError, match="shop_customers"):
+        reports.raw_tables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
 
 
 def test_run_from_raw_csv(spark):
