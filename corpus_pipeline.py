@@ -21,8 +21,13 @@ def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be identified, those without any letter."""
+    """Drop documents in which no language can be identified, those without any letter.
+
+    Without labelled documents there is no language to learn, and only the letters count.
+    """
     model = languages.learn_languages(docs, tokenizer_file("piece_bpe_32k.model"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = languages.identify_languages(docs, model)
     return _only(docs, found.where(F.col("language") != languages.UNKNOWN))
 

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlens.llm import languages, main_text, personal_data, secrets
 from orderlens.llm.byte_pieces import read_ranks
 from tests.llm.conftest import ODD_TEXTS, tokenizer
@@ -78,6 +79,13 @@ def test_languages_of_held_out_texts(llm_spark, odd_docs):
     assert {r.language for r in languages.identify_languages(docs, unknown).collect()} == {"und"}
 
 
+def test_unlabelled_documents_with_letters_stay(llm_spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(llm_spark, unlabelled, "")
+    assert kept.columns == odd_docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, text in enumerate(ODD_TEXTS) if any(c.isalpha() for c in text or "")]
+
+
 def test_main_text_of_pages(llm_spark):
     body = "<p>First &amp; only, with   some words. It goes on for a while, as texts do.</p><p>Second part<br>goes on. There is more to say here.</p>"
     pages = [
