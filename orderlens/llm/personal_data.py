@@ -99,7 +99,7 @@ SIGNS = {
     "ip": r"[0-9]\.[0-9]++\.[0-9]",
     "card": r"[0-9](?:[ -]?[0-9]){13}",
     "phone": r"\+[0-9]",
-    "other": r"[0-9]{2}[ .)-]|[\[(](?:at|AT)[\])]",
+    "other": r"[0-9]{2}[ .)-]|[A-Z]{2}[0-9]{2}[A-Z0-9]{4}|[\[(](?:at|AT)[\])]",
 }
 
 

@@ -47,6 +47,14 @@ def test_masks_replace_spans(llm_spark):
     assert found.select(personal_data.masked(F.col("text"), F.col("personal_data"))).first()[0] == "😀 write to [EMAIL] or [IP]!"
 
 
+def test_account_numbers_are_found_whatever_follows(llm_spark):
+    number = "DE89370400440532013000"  # made up for the test
+    texts = [f"IBAN: {number}{rest}" for rest in ("", ", thanks", "\nRegards", " is mine", ". Bye")]
+    docs = llm_spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.with_personal_data(docs, [30.0] + [0.0] * 5).collect()
+    assert {r.doc_id: [(r.text[s.start:s.end], s.kind) for s in r.personal_data] for r in found} == {i: [(number, "other")] for i in range(len(texts))}
+
+
 def test_secrets_by_pattern_and_by_guess_cost(llm_spark):
     words = secrets.word_ranks(read_ranks(tokenizer("byte_bpe_50k.tiktoken")))
     cost = lambda value: secrets.guess_cost(value, words)
