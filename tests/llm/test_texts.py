@@ -3,11 +3,13 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlens.llm import languages, main_text, personal_data, secrets
 from orderlens.llm.byte_pieces import read_ranks
+from orderlens.llm.page_tree import joined, parse
 from tests.llm.conftest import ODD_TEXTS, tokenizer
 
 FIXED = {
@@ -104,3 +106,10 @@ def test_main_text_of_pages(llm_spark):
     got = {r.page_id: r.text for r in main_text.extract_main_text(df).collect()}
     want = "Title\nFirst & only, with some words. It goes on for a while, as texts do.\nSecond part goes on. There is more to say here."
     assert [got[i] for i in range(5)] == [want, want, "", "", ""]
+
+
+def test_custom_elements_and_empty_drawings_hide_no_text():
+    for tag in ("<svg-icon name='x'></svg-icon>", "<template-card>", "<title-bar/>", '<svg class="a>b" />', "<svg/>"):
+        page = f"<body>{tag}<article><p>All of this stays.</p></article><svg><text>Drawn</text></svg><p>The end.</p></body>"
+        blocks = parse(page)
+        assert joined(blocks, np.ones(len(blocks), bool)) == "All of this stays.\nThe end."
