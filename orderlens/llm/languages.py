@@ -25,12 +25,12 @@ from orderlens.llm.batches import KeyIndex, bounded_slices, texts_of
 TRAINING_DOCUMENTS = 200
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Longer runs of letters are cut here; all their letters still count.
-WORD_LETTERS = 30
-PIECE_LETTERS = 8
+#: Probabilities of longer words are kept as logs, since plain numbers would vanish.
+PLAIN_LETTERS = 31
 #: Probability of a character that no piece covers.
 STRANGE = 1e-8
 CACHED_WORDS = 400_000
+CACHED_LETTERS = 12_000_000
 ROUNDS = 3
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -48,15 +48,30 @@ def vocabulary(model_file: str) -> list[str]:
     """Lower-case pieces of letters, a space before those that begin a word."""
     library = SentencePieceProcessor(model_file=model_file)
     texts = (library.id_to_piece(i).replace("▁", " ").lower() for i in range(library.vocab_size()))
-    return sorted({t for t in texts if len(t) <= PIECE_LETTERS and LETTERS.fullmatch(t.removeprefix(" "))} | {" "})
+    return sorted({t for t in texts if LETTERS.fullmatch(t.removeprefix(" "))} | {" "})
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words with a space before, long ones in parts."""
-    words = LETTERS.findall(text.lower())
-    if any(len(w) > WORD_LETTERS for w in words):
-        return [" " + w if i == 0 else w for word in words for i, w in enumerate(word[k:k + WORD_LETTERS] for k in range(0, len(word), WORD_LETTERS))]
-    return [" " + w for w in words]
+    """Lower-case words with a space before."""
+    return [" " + w for w in LETTERS.findall(text.lower())]
+
+
+@dataclass
+class Scale:
+    """How probabilities are kept, as they are or as logs: their product, sum, one and zero."""
+
+    times: np.ufunc
+    plus: np.ufunc
+    one: float
+    zero: float
+    logs: bool
+
+    def of(self, chance: np.ndarray | float) -> np.ndarray | float:
+        with np.errstate(divide="ignore"):
+            return np.log(chance) if self.logs else chance
+
+
+PLAIN, LOGS = Scale(np.multiply, np.add, 1.0, 0.0, False), Scale(np.add, np.logaddexp, 0.0, -np.inf, True)
 
 
 class Lattice:
@@ -65,6 +80,7 @@ class Lattice:
     def __init__(self, pieces: list[str]):
         self.none = len(pieces)
         keys, length = np.zeros(len(pieces), np.uint64), np.array([*map(len, pieces)])
+        self.longest = int(length.max())
         for n in np.unique(length):
             at = np.flatnonzero(length == n)
             keys[at] = self._keys(self._codes([pieces[i] for i in at]), n)[-1][:, 0]
@@ -86,21 +102,24 @@ class Lattice:
     def edges(self, words: list[str]) -> list[np.ndarray]:
         """For each length from 1, the piece at every position of the words, or ``none``."""
         out = []
-        for key in self._keys(self._codes(words), PIECE_LETTERS):
+        for key in self._keys(self._codes(words), self.longest):
             found = self.index.find(key.ravel()).reshape(key.shape)
             out.append(np.where(found < 0, self.none, found))
         return out
 
     @staticmethod
-    def forward(edges: list[np.ndarray], share: np.ndarray) -> np.ndarray:
-        """[position, word, language]: probability of the characters before the position."""
+    def forward(edges: list[np.ndarray], share: np.ndarray, scale: Scale) -> np.ndarray:
+        """[position, word, language]: probability of the characters before the position.
+
+        ``share`` and the result are on the given scale.
+        """
         count, width = edges[0].shape
-        seen = np.zeros((width + 1, count, share.shape[1]))
-        seen[0] = 1
+        seen = np.full((width + 1, count, share.shape[1]), scale.zero)
+        seen[0], strange = scale.one, scale.of(STRANGE)
         for end in range(1, width + 1):
             for n, piece in enumerate(edges[:end], 1):
                 chance = share[piece[:, end - n]]
-                seen[end] += seen[end - n] * (np.maximum(chance, STRANGE) if n == 1 else chance)
+                scale.plus(seen[end], scale.times(seen[end - n], np.maximum(chance, strange) if n == 1 else chance), out=seen[end])
         return seen
 
     def by_length(self, words: list[str]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
@@ -108,32 +127,39 @@ class Lattice:
         length = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(length, kind="stable")
         for same in np.split(order, np.flatnonzero(np.diff(length[order])) + 1):
-            for k in range(0, len(same), 8192):
-                at = same[k:k + 8192]
+            step = max(1, 8192 * 32 // max(32, int(length[same[0]])))
+            for k in range(0, len(same), step):
+                at = same[k:k + step]
                 yield at, self.edges([words[i] for i in at.tolist()])
 
     def log_chance(self, words: list[str], share: np.ndarray) -> np.ndarray:
         """[word, language]: log of the sum over all segmentations."""
-        out = np.zeros((len(words), share.shape[1]))
+        out, logs = np.zeros((len(words), share.shape[1])), LOGS.of(share)
         for at, edges in self.by_length(words) if words else ():
-            out[at] = np.log(self.forward(edges, share)[-1])
+            if edges[0].shape[1] <= PLAIN_LETTERS:
+                out[at] = np.log(self.forward(edges, share, PLAIN)[-1])
+            else:
+                out[at] = self.forward(edges, logs, LOGS)[-1]
         return out
 
     def expected(self, words: list[str], counts: np.ndarray, share: np.ndarray) -> np.ndarray:
         """[piece, language]: how often each piece is expected in words seen so often."""
         out = np.zeros_like(share)
         for at, edges in self.by_length(words):
-            before = self.forward(edges, share)
-            width = len(before) - 1
-            after = np.zeros_like(before)
-            after[width] = counts[at] / before[width]
+            width = edges[0].shape[1]
+            scale = PLAIN if width <= PLAIN_LETTERS else LOGS
+            shares, strange = scale.of(share), scale.of(STRANGE)
+            before = self.forward(edges, shares, scale)
+            after = np.full_like(before, scale.zero)
+            after[width] = scale.of(counts[at]) - before[width] if scale.logs else counts[at] / before[width]
             for start in range(width - 1, -1, -1):
                 for n in range(1, min(len(edges), width - start) + 1):
                     piece = edges[n - 1][:, start]
-                    chance = share[piece]
-                    chance = np.maximum(chance, STRANGE) if n == 1 else chance
-                    after[start] += after[start + n] * chance
-                    used = before[start] * chance * after[start + n]
+                    chance = shares[piece]
+                    chance = np.maximum(chance, strange) if n == 1 else chance
+                    scale.plus(after[start], scale.times(after[start + n], chance), out=after[start])
+                    used = scale.times(scale.times(before[start], chance), after[start + n])
+                    used = np.exp(used) if scale.logs else used
                     for k in range(share.shape[1]):
                         out[:, k] += np.bincount(piece, used[:, k], len(out))
         return out
@@ -182,16 +208,19 @@ class _Scorer:
     def __init__(self, model: LanguageModel):
         self.model, self.lattice = model, Lattice(model.pieces)
         self.known: dict[str, int] = {}
+        self.letters = 0
         self.chance = np.zeros((0, len(model.languages)))
 
     def score(self, texts: list[str]) -> tuple[list[str], list[float]]:
         if not self.model.languages:
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
         split = [words_of(t) for t in texts]
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS or self.letters > CACHED_LETTERS:
             self.known.clear()
+            self.letters = 0
             self.chance = self.chance[:0]
         new = list(set().union(*split).difference(self.known))
+        self.letters += sum(map(len, new))
         self.known |= dict(zip(new, range(len(self.chance), len(self.chance) + len(new)), strict=True))
         self.chance = np.concatenate([self.chance, self.lattice.log_chance(new, self.model.share)])
         names, scores = [], []

@@ -89,6 +89,22 @@ def test_languages_of_held_out_texts(llm_spark, odd_docs):
     assert {r.language for r in languages.identify_languages(docs, unknown).collect()} == {"und"}
 
 
+def test_words_are_summed_over_all_segmentations():
+    pieces = [" ", " a", "a", "ab", "abababababab", "b"]
+    share = np.array([[0.1, 0.2], [0.1, 0.1], [0.2, 0.1], [0.1, 0.3], [0.4, 0.2], [0.1, 0.1], [0, 0]])
+    words = languages.words_of("ab" * 7 + " " + "AB" * 25 + " " + "ab" * 1500)
+    got = languages.Lattice(pieces).log_chance(words, share)
+    counts = np.ones((len(words), 2))
+    letters = languages.Lattice(pieces).expected(words, counts, share)[:-1].T @ [*map(len, pieces)]
+    assert np.allclose(letters, sum(map(len, words)))
+    for word, chances in zip(words[:2], got, strict=False):
+        total = [np.ones(2)]
+        for end in range(1, len(word) + 1):
+            total.append(sum(total[end - len(p)] * share[i] for i, p in enumerate(pieces) if word[:end].endswith(p)))
+        assert np.allclose(chances, np.log(total[-1]))
+    assert [*map(len, words)] == [15, 51, 3001] and np.isfinite(got).all()
+
+
 def test_unlabelled_documents_with_letters_stay(llm_spark, odd_docs):
     unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.known_language(llm_spark, unlabelled, "")
