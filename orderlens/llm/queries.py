@@ -34,10 +34,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, from a first batch of inserts."""
-    counts = token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), "byte_bpe_50k")
-    root = new_run_dir(spark, "token-totals")
-    token_counts.apply_batch(token_counts.changes_between(None, counts), root, batch=1)
+    """Documents and tokens by source, language and tokenizer version, after a change of tokenizer.
+
+    A second batch takes out the counts of the earlier tokenizer and puts in the new ones.
+    It is applied twice, as when a job is rerun, and counts once.
+    """
+    docs, root = table(spark, data_dir, "documents"), new_run_dir(spark, "token-totals")
+    earlier, now = (token_counts.count_tokens(docs, tokenizer_file(f"{name}.tiktoken"), name) for name in ("byte_bpe_multi_50k", "byte_bpe_50k"))
+    earlier = earlier.checkpoint()
+    token_counts.apply_batch(token_counts.changes_between(None, earlier), root, batch=1)
+    for _ in range(2):
+        token_counts.apply_batch(token_counts.changes_between(earlier, now), root, batch=2)
     return token_counts.totals(spark, root)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from orderlens.llm import packing, token_counts
+from orderlens.llm import packing, queries, token_counts
 from orderlens.llm.sentence_pieces import decode_ids, encode_texts
 from orderlens.llm.vector_search import nearest
 from tests.llm.conftest import ODD_TEXTS, tokenizer
@@ -74,6 +74,20 @@ def test_token_totals_follow_inserts_deletes_and_revisions(llm_spark, tmp_path):
     assert got == {("a", "en", "v1", 1, 12), (None, "de", "v2", 1, 8), ("b", None, "v1", 1, 1)}
 
 
+def test_token_totals_after_a_change_of_tokenizer(llm_spark, odd_docs, tmp_path, monkeypatch):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    applied, apply = [], token_counts.apply_batch
+    monkeypatch.setattr(token_counts, "apply_batch", lambda *args, **named: applied.append(apply(*args, **named)))
+    got = {tuple(r) for r in queries.token_totals(llm_spark, str(tmp_path)).collect()}
+    assert applied == [True, True, False]
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    tokens = defaultdict(list)
+    for i, text in enumerate(ODD_TEXTS):
+        tokens[None if i % 4 == 0 else "en"].append(len(library.encode(text or "", add_special_tokens=False).ids))
+    assert got == {("s", lang, "byte_bpe_50k", len(n), sum(n)) for lang, n in tokens.items()}
+
+
 def test_search_matches_brute_force(llm_spark):
     rng = np.random.default_rng(2)
     vectors = [rng.normal(size=6).round(1).tolist() for _ in range(300)]
