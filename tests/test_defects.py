@@ -1,8 +1,9 @@
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import STATE_CODES
-from orderlens.operators import cleaning, defects
+from orderlens.operators import cleaning
 from orderlens.schemas import RAW_CUSTOMERS, RAW_ORDERS
+from tests import defects
 
 
 def _orders(spark, n=4000):
