@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import exact_copies, languages, main_text, near_copies, packing, personal_data, secrets, sentence_pieces, token_counts, vector_search
+from orderlens.llm import benchmark_passages, exact_copies, languages, main_text, near_copies, packing, personal_data, secrets, sentence_pieces, token_counts, vector_search
 from orderlens.plans.workspace import new_run_dir, shared_root
 
 SEQUENCE_LENGTH = 1024
@@ -120,3 +120,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with the same text but for white space."""
     return exact_copies.find_copies(table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in benchmark passages, and of which items."""
+    found = benchmark_passages.find_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
