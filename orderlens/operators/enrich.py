@@ -15,6 +15,7 @@ FACT_COLUMNS = (
     "registration_date", "revenue", "order_year", "order_month", "order_day",
     "order_dayofweek", "order_week", "year_month", "month_name",
 )
+CUSTOMER_COLUMNS = ("customer_name", "city", "state", "registration_date")
 ENRICHED_COLUMNS = FACT_COLUMNS + (
     "rank_in_category", "dense_rank_in_category", "row_num_in_category",
     "prev_order_revenue", "next_order_revenue",
@@ -39,7 +40,7 @@ def join_products(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def join_customers(df: DataFrame, customers: DataFrame) -> DataFrame:
     """Left join: orders of unknown customers stay with NULL customer columns."""
-    known = _new_key(customers.select("customer_id", "customer_name", "city", "state", "registration_date"), "customer_id")
+    known = _new_key(customers.select("customer_id", *CUSTOMER_COLUMNS), "customer_id")
     return _new_key(df.join(known, "customer_id", "left"), "customer_id")
 
 
@@ -53,6 +54,16 @@ def add_date_features(df: DataFrame, column: str = "order_date") -> DataFrame:
     return df.withColumns(date_fields(F.col(column)))
 
 
+def sales_fact(products: DataFrame, orders: DataFrame) -> DataFrame:
+    """The fact without the customers' own columns, for reports that don't read them.
+
+    Every order stays whether its customer is known or not, so these reports need no
+    join of all orders by the skewed customer id.
+    """
+    f = add_date_features(add_revenue(join_products(orders, products)))
+    return f.select(*[c for c in FACT_COLUMNS if c not in CUSTOMER_COLUMNS])
+
+
 def order_fact(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """The fact every KPI reads: joins, exact revenue and calendar fields, no windows.
 

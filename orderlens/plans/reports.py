@@ -38,6 +38,12 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.order_fact(*clean_tables(spark, data_dir))
 
 
+def sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact for reports that read no customer column but the id."""
+    _, products, orders = clean_tables(spark, data_dir)
+    return enrich.sales_fact(products, orders)
+
+
 # ---- cleaning and quality -----------------------------------------------------
 
 def _clean_one(spark: SparkSession, data_dir: str, name: str, cleaner) -> DataFrame:
@@ -137,11 +143,11 @@ def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.customer_order_timeline(fact(spark, data_dir))
+    return enrich.customer_order_timeline(sales(spark, data_dir))
 
 
 def star_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.star_fact(fact(spark, data_dir))
+    return dashboard.star_fact(sales(spark, data_dir))
 
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,21 +155,21 @@ def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.product_dimension(fact(spark, data_dir))
+    return dashboard.product_dimension(sales(spark, data_dir))
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.date_dimension(fact(spark, data_dir))
+    return dashboard.date_dimension(sales(spark, data_dir))
 
 
 # ---- KPIs ------------------------------------------------------------------------
 
 def total_revenue(spark, data_dir):
-    return kpis.total_revenue(fact(spark, data_dir))
+    return kpis.total_revenue(sales(spark, data_dir))
 
 
 def monthly_revenue(spark, data_dir):
-    return kpis.monthly_revenue(fact(spark, data_dir))
+    return kpis.monthly_revenue(sales(spark, data_dir))
 
 
 def revenue_by_state(spark, data_dir):
@@ -171,7 +177,7 @@ def revenue_by_state(spark, data_dir):
 
 
 def revenue_by_category(spark, data_dir):
-    return kpis.revenue_by_category(fact(spark, data_dir))
+    return kpis.revenue_by_category(sales(spark, data_dir))
 
 
 def top_customers(spark, data_dir):
@@ -179,45 +185,45 @@ def top_customers(spark, data_dir):
 
 
 def top_products(spark, data_dir):
-    return kpis.top_products(fact(spark, data_dir))
+    return kpis.top_products(sales(spark, data_dir))
 
 
 def category_units(spark, data_dir):
-    return kpis.category_units(fact(spark, data_dir))
+    return kpis.category_units(sales(spark, data_dir))
 
 
 def average_order_value(spark, data_dir):
-    return kpis.average_order_value(fact(spark, data_dir))
+    return kpis.average_order_value(sales(spark, data_dir))
 
 
 def customer_spend(spark, data_dir):
-    return kpis.customer_spend(fact(spark, data_dir))
+    return kpis.customer_spend(sales(spark, data_dir))
 
 
 def customers_without_orders(spark, data_dir):
     c, p, o = clean_tables(spark, data_dir)
-    return kpis.customers_without_orders(c, enrich.order_fact(c, p, o))
+    return kpis.customers_without_orders(c, enrich.sales_fact(p, o))
 
 
 def products_never_sold(spark, data_dir):
-    c, p, o = clean_tables(spark, data_dir)
-    return kpis.products_never_sold(p, enrich.order_fact(c, p, o))
+    _, p, o = clean_tables(spark, data_dir)
+    return kpis.products_never_sold(p, enrich.sales_fact(p, o))
 
 
 def monthly_growth(spark, data_dir):
-    return kpis.monthly_growth(fact(spark, data_dir))
+    return kpis.monthly_growth(sales(spark, data_dir))
 
 
 def daily_sales(spark, data_dir):
-    return kpis.daily_sales(fact(spark, data_dir))
+    return kpis.daily_sales(sales(spark, data_dir))
 
 
 def summary_statistics(spark, data_dir):
-    return kpis.summary_statistics(fact(spark, data_dir))
+    return kpis.summary_statistics(sales(spark, data_dir))
 
 
 def monthly_category_revenue(spark, data_dir):
-    return kpis.monthly_category_revenue(fact(spark, data_dir))
+    return kpis.monthly_category_revenue(sales(spark, data_dir))
 
 
 def monthly_state_revenue(spark, data_dir):
@@ -233,7 +239,7 @@ def customer_lifetime_summary(spark, data_dir):
 
 
 def weekly_revenue(spark, data_dir):
-    return kpis.weekly_revenue(fact(spark, data_dir))
+    return kpis.weekly_revenue(sales(spark, data_dir))
 
 
 def registration_cohort_revenue(spark, data_dir):
@@ -241,7 +247,7 @@ def registration_cohort_revenue(spark, data_dir):
 
 
 def discount_level_summary(spark, data_dir):
-    return kpis.discount_level_summary(fact(spark, data_dir))
+    return kpis.discount_level_summary(sales(spark, data_dir))
 
 
 def top_customers_per_state(spark, data_dir, n: int = 10):
@@ -249,7 +255,7 @@ def top_customers_per_state(spark, data_dir, n: int = 10):
 
 
 def top_products_per_category(spark, data_dir, n: int = 10):
-    return kpis.top_products_per_category(fact(spark, data_dir), n)
+    return kpis.top_products_per_category(sales(spark, data_dir), n)
 
 
 def customer_rfm_scores(spark, data_dir):
@@ -265,17 +271,17 @@ def approx_unique_customers_by_state(spark, data_dir):
 
 
 def approx_monthly_unique_customers(spark, data_dir):
-    return kpis.approx_monthly_unique_customers(fact(spark, data_dir))
+    return kpis.approx_monthly_unique_customers(sales(spark, data_dir))
 
 
 # ---- dashboard ------------------------------------------------------------------
 
 def headline_measures(spark, data_dir, by=()):
-    return dashboard.headline_measures(fact(spark, data_dir), by)
+    return dashboard.headline_measures((fact if by else sales)(spark, data_dir), by)
 
 
 def sliced_measures(spark, data_dir, years=(), months=(), states=(), categories=()):
-    return dashboard.sliced_measures(fact(spark, data_dir), years, months, states, categories)
+    return dashboard.sliced_measures((fact if states else sales)(spark, data_dir), years, months, states, categories)
 
 
 def slicer_cube(spark, data_dir):
@@ -283,19 +289,19 @@ def slicer_cube(spark, data_dir):
 
 
 def calendar_mom_growth(spark, data_dir):
-    return dashboard.calendar_mom_growth(fact(spark, data_dir))
+    return dashboard.calendar_mom_growth(sales(spark, data_dir))
 
 
 def revenue_waterfall(spark, data_dir):
-    return dashboard.revenue_waterfall(fact(spark, data_dir))
+    return dashboard.revenue_waterfall(sales(spark, data_dir))
 
 
 def period_comparison(spark, data_dir, grain: str = "month"):
-    return dashboard.period_comparison(fact(spark, data_dir), grain)
+    return dashboard.period_comparison(sales(spark, data_dir), grain)
 
 
 def category_share(spark, data_dir):
-    return dashboard.category_share(fact(spark, data_dir))
+    return dashboard.category_share(sales(spark, data_dir))
 
 
 def top_states(spark, data_dir, n: int = 10):
@@ -303,24 +309,24 @@ def top_states(spark, data_dir, n: int = 10):
 
 
 def trailing_months(spark, data_dir, n: int = 12):
-    return dashboard.trailing_months(fact(spark, data_dir), n)
+    return dashboard.trailing_months(sales(spark, data_dir), n)
 
 
 def revenue_by_weekday(spark, data_dir):
-    return dashboard.revenue_by_weekday(fact(spark, data_dir))
+    return dashboard.revenue_by_weekday(sales(spark, data_dir))
 
 
 def orders_per_customer_bins(spark, data_dir, width: int = 5):
-    return dashboard.orders_per_customer_bins(fact(spark, data_dir), width)
+    return dashboard.orders_per_customer_bins(sales(spark, data_dir), width)
 
 
 def top_products_detail(spark, data_dir, n: int = 10):
-    return dashboard.top_products_detail(fact(spark, data_dir), n)
+    return dashboard.top_products_detail(sales(spark, data_dir), n)
 
 
 def inactivity_counts(spark, data_dir):
     c, p, o = clean_tables(spark, data_dir)
-    return dashboard.inactivity_counts(c, p, enrich.order_fact(c, p, o))
+    return dashboard.inactivity_counts(c, p, enrich.sales_fact(p, o))
 
 
 # ---- runs, exports and checks ---------------------------------------------------------

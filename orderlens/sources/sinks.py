@@ -48,9 +48,15 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def _plain_number(value: Column) -> Column:
-    """A double as digits with a decimal point, never with an exponent; one beyond 26 digits stays as it is."""
-    digits = F.regexp_replace(value.try_cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
-    return F.coalesce(digits, value.cast("string"))
+    """A double as the fewest digits that read back as the same double, without an exponent."""
+    written = value.cast("string")  # such as 12.5 or -1.25E-7
+    sign, mantissa = F.when(written.startswith("-"), "-").otherwise(""), F.ltrim(F.substring_index(written, "E", 1), F.lit("-"))
+    digits = F.translate(mantissa, ".", "")
+    point = F.length(F.substring_index(mantissa, ".", 1)) + F.substring_index(written, "E", -1).try_cast("int")
+    shifted = F.when(point > 0, F.concat(F.rpad(digits, point, "0"), F.lit("."), F.substring(digits, point + 1, F.length(digits)))).otherwise(
+        F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+    plain = F.when(written.rlike("[0-9]E"), F.concat(sign, shifted)).otherwise(written)
+    return F.when(plain.contains("."), F.regexp_replace(plain, r"\.?0*$", "")).otherwise(plain)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

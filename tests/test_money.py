@@ -1,6 +1,7 @@
 """Exact ratio rounding against Python's decimal arithmetic on random values."""
 
-from decimal import ROUND_HALF_UP, Decimal
+import random
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -49,3 +50,20 @@ def test_revenue_matches_decimal_arithmetic(spark, rows):
     df = spark.createDataFrame(data, "q int, p double, d double")
     got = [r[0] for r in df.select(line_revenue(F.col("q"), F.col("p"), F.col("d"))).collect()]
     assert got == [_half_up(q * Decimal(repr(p)) * (1 - Decimal(repr(d)))) for q, p, d in data]
+
+
+def _written_revenue(q, p, d):
+    with localcontext() as exact:
+        exact.prec = 800
+        cents = _half_up(q * Decimal(repr(p)) * (1 - Decimal(repr(d))))
+    return cents if cents < 10**16 else None
+
+
+def test_revenue_is_exact_beyond_38_digits(spark):
+    # Made-up extremes: long prices and discounts, prices that only a high discount brings down, ties at half a cent.
+    draw = random.Random(11)
+    rows = [(1, 2e15, 0.0), (1_000_000, 100_000.0, 0.12345678904), (1, 1e300, 1.0), (1, 1e300, 0.0), (7, 5e31, 0.9999999999999999), (1, 0.005, 1e-30), (1, 0.005, 0.0), (2_147_483_647, 1e-12, 0.0), (3, 4.9e-324, 0.5), (200, 2.5e-5, 0.0)]
+    rows += [(draw.choice([1, 7, 2_147_483_647, draw.randint(1, 10**6)]), draw.random() * 10.0 ** draw.randint(-14, 18), draw.choice([0.0, draw.random(), draw.random() / 10**6, 1 - draw.random() / 10**10])) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "q int, p double, d double")
+    got = [r[0] for r in df.select(line_revenue(F.col("q"), F.col("p"), F.col("d"))).collect()]
+    assert [(*row, a) for row, a, b in zip(rows, got, (_written_revenue(*r) for r in rows), strict=True) if a != b] == []
