@@ -8,13 +8,13 @@ from labelled documents by expectation-maximisation over the same segmentations.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -24,7 +24,7 @@ from orderlens.llm.batches import KeyIndex, bounded_slices, texts_of
 #: Labelled documents that are learned from, for each language at most.
 TRAINING_DOCUMENTS = 200
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 #: Probabilities of longer words are kept as logs, since plain numbers would vanish.
 PLAIN_LETTERS = 31
 #: Probability of a character that no piece covers.

@@ -65,16 +65,28 @@ class _Practice:
         parts = [f"<h1>{self.words(2, 12)}</h1>"] if d.random() < 0.85 else []
         for _ in range(d.choice([0, 1, 1, 2, 3, 4, 6, 10, 16])):
             text = self.words(1, d.choice([4, 20, 60, 160]))
-            parts.append(d.choices([f"<p>{text}</p>", f"<p>{text}", f"<p><b>{text}<br>", f"<h2>{self.words(1, 8)}</h2>", f"<blockquote>{text}</blockquote>", f"<ul><li>{text}</li><li>{self.words(2, 12)}</li></ul>", f"<div>{text}</div>", f"<pre>{text}</pre>"], [12, 2, 2, 2, 1, 1, 1, 0.5])[0])
-            if d.random() < 0.05:
+            parts.append(d.choices([f"<p>{text}</p>", f"<p>{text}", f"<p><b>{text}<br>", f"<h2>{self.words(1, 8)}</h2>", f"<blockquote>{text}</blockquote>", f"<ul><li>{text}</li><li>{self.words(2, 12)}</li></ul>", f"<div>{text}</div>", f"<pre>{text}</pre>", self.table()], [12, 2, 2, 2, 1, 1, 1, 0.5, 1])[0])
+            if d.random() < 0.2:
                 parts.append(self.other())
         if len(parts) < 2:
             parts.append(f"<p>{self.words(1, 30)}</p>")
         tag, names = d.choice([("article", ""), ("article", "post entry story"), ("main", "content main"), ("div", "content post entry story article"), ("section", "content article post")])
         return self.element(tag, names, "".join(parts), "main")
 
+    def table(self) -> str:
+        d = self.draw
+        columns = d.randint(2, 4)
+        return "<table>" + "".join("<tr>" + "".join(f"<td>{self.words(1, 4)}</td>" for _ in range(columns)) + "</tr>" for _ in range(d.randint(2, 6))) + "</table>"
+
+    def bare(self) -> str:
+        """A page that is nothing but its text, without an element around it."""
+        d = self.draw
+        return "".join(f'<{tag} title="main">{self.words(1, d.choice([4, 12, 60]))}</{tag}>' for tag in d.choices(["p", "div", "h1", "h2"], [6, 2, 1, 1], k=d.randint(1, 6)))
+
     def page(self) -> str:
         d = self.draw
+        if d.random() < 0.2:
+            return f"<html><body>{self.bare()}{self.other() if d.random() < 0.3 else ''}</body></html>"
         around = [self.other() for _ in range(d.randint(0, 4))]
         cut = d.randint(0, len(around))
         head = self.element("header div", "header masthead top", f"<h1>{self.words(1, 3)}</h1>" + (self.links(2, 6) if d.random() < 0.5 else ""), "other") if d.random() < 0.5 else ""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import bounded_slices, texts_of
-from orderlens.llm.byte_pieces import encoder, read_ranks
+from orderlens.llm.byte_pieces import encoder, read_ranks, token_ids
 
 #: Pieces packed together; a group wastes part of one sequence at most more than all at once.
 GROUP_PIECES = 12_000
@@ -37,11 +37,11 @@ def token_pieces(docs: DataFrame, ranks_file: str, sequence_length: int, end_id:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value).encode_ordinary
+        encoding = encoder(ranks.value)
         for batch in bounded_slices(batches, "text"):
             row, piece, start, length, tokens = [], [], [], [], []
             for i, text in enumerate(texts_of(batch, "text")):
-                ids = np.array([*encode(text), end_id], dtype="<u4").tobytes()
+                ids = np.array([*token_ids(encoding, text), end_id], dtype="<u4").tobytes()
                 n = len(ids) // 4
                 cuts = [0, *range(n % sequence_length or sequence_length, n + 1, sequence_length)]
                 for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
 
 #: Comments, empty drawings, elements left out with all they hold, tags, declarations.
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(script|style|noscript|template|svg|iframe|textarea|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(script|style|noscript|template|svg|iframe|textarea|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>", re.S | re.I)
 #: Elements within a line of text; all others begin a block of their own.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,40 +57,50 @@ def parse(page: str) -> list[Block]:
     blocks = [Block("html", -1, np.zeros(len(WORDS)), 0, 0, 0)]
     children = [0]
     stack: list[tuple[str, int]] = [("html", 0)]
-    links = run = at = 0
+    block_places: list[int] = []  # places in the stack that hold blocks
+    opened = Counter()
+    run = at = 0
+
+    def close(place: int) -> None:
+        for name, _ in stack[place:]:
+            opened[name] -= 1
+        del stack[place:]
+        while block_places and block_places[-1] >= place:
+            block_places.pop()
+
     for m in TOKEN.finditer(page):
         if m.start() > at:
             raw = page[at:m.start()]
             block = blocks[stack[-1][1]]
             block.parts.append((run, raw))
-            if links:
+            if opened["a"]:
                 block.linked += len(raw.strip())
         at = m.end()
         if not m[3]:
             continue
         tag = m[3].lower()
         if m[2]:
-            if any(name == tag for name, _ in stack[1:]):
-                while stack.pop()[0] != tag:
-                    pass
+            if opened[tag]:
+                place = len(stack) - 1
+                while stack[place][0] != tag:
+                    place -= 1
+                close(place)
                 run += tag not in INLINE
-            links = sum(name == "a" for name, _ in stack)
         elif tag == "br":
             blocks[stack[-1][1]].parts.append((run, " "))
         elif tag in VOID:
             run += tag == "hr"
         elif tag in INLINE:
             stack.append((tag, stack[-1][1]))
-            links += tag == "a"
+            opened[tag] += 1
         elif tag not in ("html", "body"):
             closed = CLOSES.get(tag, {"p"})
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] in closed:
-                    del stack[k:]
+            for place in reversed(block_places):
+                if stack[place][0] in closed:
+                    close(place)
                     break
-                if stack[k][0] in CONTAINERS:
+                if stack[place][0] in CONTAINERS:
                     break
-            links = sum(name == "a" for name, _ in stack)
             parent = stack[-1][1]
             names = np.zeros(len(WORDS))
             if m[4]:
@@ -97,7 +108,9 @@ def parse(page: str) -> list[Block]:
                     for word in NAME_PARTS.findall(value.lower()):
                         if word in LEXICON:
                             names[LEXICON[word]] = 1
+            block_places.append(len(stack))
             stack.append((tag, len(blocks)))
+            opened[tag] += 1
             blocks.append(Block(tag, parent, names, blocks[parent].depth + 1, children[parent], m.start()))
             children[parent] += 1
             children.append(0)

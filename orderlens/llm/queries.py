@@ -59,13 +59,13 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
-    return pack_documents(table(spark, data_dir, "documents"))
+    pieces = document_pieces(table(spark, data_dir, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), SEQUENCE_LENGTH)
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Pieces with a checksum in place of their tokens, packed into sequences."""
-    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), SEQUENCE_LENGTH)
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The tokens of every document in pieces no longer than a training sequence."""
+    return packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_LENGTH, END_OF_DOCUMENT)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

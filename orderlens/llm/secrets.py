@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -28,8 +29,9 @@ CONTEXT = re.compile(rf"(?:{'|'.join(CONTEXT_WORDS)})s?[\"']?\s{{0,3}}(?:is|ist|
 LEAST_GUESSES = 8.0
 KINDS = ("assign", "access", "hex", "guess")
 
-ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "qwertzuiop", "azertyuiop", "abcdefghijklmnopqrstuvwxyz")
-#: Each character with those next to it on a keyboard row or in the alphabet.
+ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "qwertzuiop", "azertyuiop", "abcdefghijklmnopqrstuvwxyz",
+        "1qaz", "2wsx", "3edc", "4rfv", "5tgb", "6yhn", "7ujm", "8ik", "9ol")
+#: Each character with those next to it on a keyboard row or column, or in the alphabet.
 NEXT = {a + b for row in ROWS for a, b in zip(row, row[1:], strict=False)} | {b + a for row in ROWS for a, b in zip(row, row[1:], strict=False)}
 DATE = re.compile(r"(?:(?:19|20)\d\d[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:0?[1-9]|[12]\d|3[01])|(?:0?[1-9]|[12]\d|3[01])[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:(?:19|20)\d\d|\d\d)|(?:19|20)\d\d)")
 LONGEST_WORD, LONGEST_DATE = 16, 10
@@ -72,6 +74,22 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
     return cost[-1]
 
 
+def _joined(spans: list[tuple]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches of text that the spans cover."""
+    starts, ends = [], []
+    for start, end, *_ in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start), ends.append(end)
+    return starts, ends
+
+
+def _overlaps(taken: tuple[list[int], list[int]], start: int, end: int) -> bool:
+    before = bisect_left(taken[0], end)
+    return before > 0 and taken[1][before - 1] > start
+
+
 def find_in(text: str, words: dict[str, int], least_guesses: float = LEAST_GUESSES) -> list[tuple[int, int, str, float | None]]:
     """Spans (start, end, kind, guesses) in order; guesses only for values judged by them."""
     low = text.lower()
@@ -82,10 +100,11 @@ def find_in(text: str, words: dict[str, int], least_guesses: float = LEAST_GUESS
         found += [(*m.span(), "access", None) for m in ACCESS.finditer(text)]
     found += [(*m.span(), "hex", None) for m in HEX.finditer(text)]
     if any(k in low for k in CONTEXT_WORDS):
+        taken = _joined(found)
         for m in CONTEXT.finditer(text):
             value = m[1].rstrip(".,;:!?)")
             start, end = m.start(1), m.start(1) + len(value)
-            if len(value) >= 6 and not any(a < end and start < b for a, b, _, _ in found) and (guesses := guess_cost(value, words)) >= least_guesses:
+            if len(value) >= 6 and not _overlaps(taken, start, end) and (guesses := guess_cost(value, words)) >= least_guesses:
                 found.append((start, end, "guess", guesses))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 import re
 from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,8 @@ SPACE = "▁"
 UNIT = re.compile(" *[^ ]+| +")
 NO_PAIR = np.int32(2**31 - 1)
 CACHED_UNITS, LONGEST_CACHED = 300_000, 48
+#: Longer words would need too many rounds; their pairs wait in a queue instead.
+LONGEST_IN_ROUNDS = 1000
 
 
 class PieceCodec:
@@ -63,6 +66,7 @@ class PieceCodec:
                     for x in parts:
                         if x < size:
                             best_use[x] = min(best_use[x], rank[i])
+        self.piece_of = dict(zip(pairs, made, strict=True))
         self.pairs, self.made = KeyIndex(np.array(pairs, dtype=np.uint64)), np.array(made, dtype=np.int32)
         self.rank = rank.astype(np.int32)
         # All occurrences of a pair may merge in one round only if the merged piece can't
@@ -126,6 +130,35 @@ class PieceCodec:
         symbols = np.concatenate([s for _, s in done])[order]
         return self._with_bytes(symbols, np.searchsorted(word[order], np.arange(len(words) + 1)))
 
+    def merge_long(self, word: str) -> bytes:
+        """The ids of one word, by merging its best pair, the leftmost of equals, until none is left."""
+        symbols = self.symbol[np.frombuffer(word.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)].tolist()
+        end = len(symbols)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        queue: list[tuple[int, int, int, int]] = []
+
+        def add(left: int) -> None:
+            right = after[left]
+            if right < end and (made := self.piece_of.get(symbols[left] << 32 | symbols[right])) is not None:
+                heappush(queue, (int(self.rank[made]), left, symbols[left], symbols[right]))
+
+        for left in range(end - 1):
+            add(left)
+        while queue:
+            _, left, first, second = heappop(queue)
+            right = after[left]
+            if symbols[left] != first or right >= end or symbols[right] != second:
+                continue  # one of the two has been merged since
+            symbols[left], symbols[right] = self.piece_of[first << 32 | second], -1
+            after[left] = after[right]
+            if after[left] < end:
+                before[after[left]] = left
+            add(left)
+            if before[left] >= 0:
+                add(before[left])
+        left_over = np.array([s for s in symbols if s >= 0])
+        return self._with_bytes(left_over, np.array([0, len(left_over)]))[0]
+
     def _with_bytes(self, symbols: np.ndarray, bounds: np.ndarray) -> list[bytes]:
         """The ids of each word as 32-bit integers, characters outside the vocabulary spelt as bytes."""
         flat, cuts = symbols.astype("<i4").tobytes(), (bounds * 4).tolist()
@@ -144,7 +177,9 @@ class PieceCodec:
         if len(self.units) > CACHED_UNITS:
             self.units.clear()
         new = list(set().union(*split).difference(self.units))
-        ids = dict(zip(new, self.merge([u.replace(" ", SPACE) for u in new]), strict=True))
+        short = [u for u in new if len(u) <= LONGEST_IN_ROUNDS]
+        ids = dict(zip(short, self.merge([u.replace(" ", SPACE) for u in short]), strict=True))
+        ids |= {u: self.merge_long(u.replace(" ", SPACE)) for u in new if len(u) > LONGEST_IN_ROUNDS}
         long = {u: ids.pop(u) for u in new if len(u) > LONGEST_CACHED}
         self.units |= ids
         known = self.units | long if long else self.units

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import bounded_slices, texts_of
-from orderlens.llm.byte_pieces import encoder, read_ranks
+from orderlens.llm.byte_pieces import encoder, read_ranks, token_ids
 from orderlens.sources.sinks import is_complete, write_parquet
 
 KEYS = ("source", "lang", "version")
@@ -24,9 +24,9 @@ def count_tokens(docs: DataFrame, ranks_file: str, version: str, id_column: str
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value).encode_ordinary
+        encoding = encoder(ranks.value)
         for batch in bounded_slices(batches, "text"):
-            counts = pa.array([len(encode(t)) for t in texts_of(batch, "text")], pa.int64())
+            counts = pa.array([len(token_ids(encoding, t)) for t in texts_of(batch, "text")], pa.int64())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "source", "lang")), counts], ["id", "source", "lang", "n_tokens"])
 
     id_type = docs.schema[id_column].dataType.simpleString()

@@ -97,14 +97,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, scale: float = 64.0, i
     Components count as ``floor(scale * x)``. Queries are the rows that ``is_query``
     selects; a query is no candidate for itself. Equal scores go to the smaller id, and
     fewer than k candidates are all returned. Vectors that are null or hold a null or
-    non-finite component, and rows without an id, take no part. Shorter vectors count
+    non-finite component, and rows without an id, take no part. Of rows that share an id,
+    the one whose vector sorts first counts. Shorter vectors count
     as padded with zeros. Blocks of queries meet blocks of vectors, so neither side
     must fit into one task.
     """
     usable = F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = (vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), is_query.alias("asks"))
             .where(usable & F.col("id").isNotNull())
-            .select("id", "asks", F.transform("vector", lambda x: F.floor(x * scale)).alias("vector"))).checkpoint()
+            .groupBy("id").agg(F.bool_or("asks").alias("asks"), F.min(F.transform("vector", lambda x: F.floor(x * scale))).alias("vector"))).checkpoint()
     total, asking = rows.count(), rows.where("asks").count()
     blocks = _packed(rows.drop("asks"), "block", BLOCK_VECTORS, total)
     asked = _packed(rows.where("asks").drop("asks"), "batch", QUERY_VECTORS, asking)

@@ -60,7 +60,7 @@ def test_account_numbers_are_found_whatever_follows(llm_spark):
 def test_secrets_by_pattern_and_by_guess_cost(llm_spark):
     words = secrets.word_ranks(read_ranks(tokenizer("byte_bpe_50k.tiktoken")))
     cost = lambda value: secrets.guess_cost(value, words)
-    assert cost("password") < cost("hunter2") < cost("x9$Kf!2mQz") and cost("aaaaaaaaaa") < 4 and cost("qwertyuiop") < 5 and cost("19850412") < 6
+    assert cost("password") < cost("hunter2") < cost("x9$Kf!2mQz") and cost("aaaaaaaaaa") < 4 and cost("qwertyuiop") < 5 and cost("1qaz2wsx") < 6 and cost("19850412") < 6
     texts = ['Token: password: abcdefghijklmnop', 'api_key="abcdef_12345.67"', "AKIA" + "A1" * 8, "0123456789abcdef0", "The password is x9$Kf!2mQz.", "password: changeme", *ODD_TEXTS]
     docs = llm_spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.secrets] for r in secrets.find_secrets(docs, tokenizer("byte_bpe_50k.tiktoken")).collect()}
@@ -70,6 +70,12 @@ def test_secrets_by_pattern_and_by_guess_cost(llm_spark):
     assert all(not got[i] for i in range(6, len(texts)))
 
 
+def test_many_credentials_in_one_text_take_linear_time():
+    words, lines = {}, "secret: abcdefghijkl99\nlogin: x9$Kf!2mQz\n"  # made up for the test
+    found = secrets.find_in(lines * 20_000, words)
+    assert [k for _, _, k, _ in found] == ["assign", "guess"] * 20_000
+
+
 def test_languages_of_held_out_texts(llm_spark, odd_docs):
     samples = {
         "en": "the house and the garden are with them when this was over there again", "de": "der hund und die katze sind nicht mit ihnen wenn das haus auch schon alt ist",
@@ -85,6 +91,8 @@ def test_languages_of_held_out_texts(llm_spark, odd_docs):
     odd = {r.doc_id: r for r in languages.identify_languages(odd_docs, model).collect()}
     for i, text in enumerate(ODD_TEXTS):
         assert (odd[i].language == "und") == (not any(c.isalpha() for c in text or "")) and 0 <= odd[i].score <= 1
+    numbers = llm_spark.createDataFrame([(1, "½ ² ①"), (2, "12")], "doc_id long, text string")
+    assert {(r.language, r.score) for r in languages.identify_languages(numbers, model).collect()} == {("und", 0.0)}
     unknown = languages.learn_languages(docs.where("false"), tokenizer("piece_bpe_32k.model"))
     assert {r.language for r in languages.identify_languages(docs, unknown).collect()} == {"und"}
 
@@ -114,14 +122,15 @@ def test_unlabelled_documents_with_letters_stay(llm_spark, odd_docs):
 
 def test_main_text_of_pages(llm_spark):
     body = "<p>First &amp; only, with   some words. It goes on for a while, as texts do.</p><p>Second part<br>goes on. There is more to say here.</p>"
+    plain = ["<body><p>Just one short paragraph.</p></body>", "<article><p data-x=5'>It's a quote, isn't it?</p></article>", "<div class=content><p>Prices in dollars, of last week.</p><table><tr><td>Iron</td><td>12.50</td></tr></table><p>They rose again.</p></div>"]
     pages = [
         f'<html><body><nav><a href="/">Home</a></nav><article><h1>Title</h1>{body}</article><div class="comments"><p>Nice one!</p></div><footer>&copy; x</footer></body></html>',
         f'<body><div class="sidebar"><ul><li><a href="/a">More</a></li></ul></div><div class="content"><h1>Title</h1>{body}<div class="ad">Buy now</div></div><script>var a="</p>"</script></body>',
-        None, "", "<html></html>"]
+        None, "", "<html></html>", *plain]
     df = llm_spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
     got = {r.page_id: r.text for r in main_text.extract_main_text(df).collect()}
     want = "Title\nFirst & only, with some words. It goes on for a while, as texts do.\nSecond part goes on. There is more to say here."
-    assert [got[i] for i in range(5)] == [want, want, "", "", ""]
+    assert [got[i] for i in range(8)] == [want, want, "", "", "", "Just one short paragraph.", "It's a quote, isn't it?", "Prices in dollars, of last week.\nIron\n12.50\nThey rose again."]
 
 
 def test_custom_elements_and_empty_drawings_hide_no_text():

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from orderlens.llm import packing, queries, token_counts
-from orderlens.llm.sentence_pieces import decode_ids, encode_texts
+from orderlens.llm.byte_pieces import encoder, read_ranks, token_ids
+from orderlens.llm.sentence_pieces import PieceCodec, decode_ids, encode_texts
 from orderlens.llm.vector_search import nearest
 from tests.llm.conftest import ODD_TEXTS, tokenizer
 
@@ -29,6 +31,16 @@ def test_pieces_equal_the_library(llm_spark):
         assert r.ids == ids and r.decoded == library.decode(ids)
 
 
+def test_long_words_and_long_white_space_equal_the_libraries():
+    rng, pieces = random.Random(6), SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
+    codec = PieceCodec(Path(tokenizer("piece_bpe_32k.model")).read_bytes())
+    for text in ("".join(rng.choices("abcdefghijklmnopqrstuvwxyzé日", k=50_000)), "ab" * 20_000, " " * 30_000 + "=" * 5000):
+        assert codec.encode([text])[0].tolist() == pieces.encode(text)
+    library, encoding = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), encoder(read_ranks(tokenizer(RANKS)))
+    for text in (" " * 5_000_000, "a" + "\n" * 5_000_000 + "b", "x  " + " \n\t" * 100_000 + " y" + "\u3000" * 200_000 + "z \n", "".join(rng.choices("ab  \n", k=200_000))):
+        assert token_ids(encoding, text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_hold_all_tokens(odd_docs):
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     library.encode_special_tokens = True
@@ -100,4 +112,7 @@ def test_search_matches_brute_force(llm_spark):
     for q in range(0, 300, 10):
         best = sorted(((int(v @ whole[q]), -i) for i, v in whole.items() if i != q), reverse=True)[:5]
         assert got[q] == [(-i, score) for score, i in best]
+    # Repeated ids are one vector, that which sorts first.
+    again = df.union(df.where("vec_id % 10 = 0")).union(llm_spark.createDataFrame([(20, [1e6] * 6)], df.schema))
+    assert {tuple(r) for r in nearest(again, F.col("vec_id") % 10 == 0, 5).collect()} == {(q, k, i, score) for q, rows in got.items() for k, (i, score) in enumerate(rows, 1)}
     assert nearest(df.where("vec_id < 0"), F.lit(True), 5).count() == 0
