@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import exact_copies, languages, near_copies, personal_data
-from orderlens.llm.queries import pack_documents, table, tokenizer_file
+from orderlens.llm import exact_copies, languages, near_copies, packing, personal_data
+from orderlens.llm.queries import SEQUENCE_LENGTH, document_pieces, table, tokenizer_file
 from orderlens.plans.workspace import new_run_dir
 
 
@@ -52,8 +52,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document in training sequences."""
-    return pack_documents(docs)
+    """Every piece of every document with its tokens and its place in a training sequence."""
+    return packing.pack(document_pieces(docs), SEQUENCE_LENGTH)
 
 
 STAGES = [
