@@ -119,20 +119,23 @@ def _roles(page: str, blocks: list[Block]) -> list[bool]:
     return inside
 
 
-def choose(blocks: list[Block], score: np.ndarray) -> np.ndarray:
-    """The best consistent choice of blocks: before the text, within it, or cut out of it."""
+def choose(blocks: list[Block], score: np.ndarray, change: float = CHANGE) -> np.ndarray:
+    """The best consistent choice of blocks: before the text, within it, or cut out of it.
+
+    On a page so small that a change costs more than its text brings, changes are free.
+    """
     n = len(blocks)
     total = np.stack([-score, score, -score], axis=1)  # before, text, cut out
     step = np.zeros((n, 2), bool)
     for k in range(n - 1, 0, -1):
         before, text, cut = total[k]
-        step[k] = text - CHANGE > before, cut - CHANGE > text
-        total[blocks[k].parent] += max(before, text - CHANGE), max(text, cut - CHANGE), cut
+        step[k] = text - change > before, cut - change > text
+        total[blocks[k].parent] += max(before, text - change), max(text, cut - change), cut
     state = np.zeros(n, np.int64)
     for k in range(1, n):
         above = state[blocks[k].parent]
         state[k] = above + (above < 2 and step[k, above])
-    return state == 1
+    return state == 1 if change == 0 or (state == 1).any() else choose(blocks, score, 0)
 
 
 def main_text(page: str, trees: BoostedTrees) -> str:
