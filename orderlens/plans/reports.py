@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import cleaning, customers, dashboard, enrich, kpis, merge, quality, standin
 from orderlens.plans import delivery, fact_reports, merge_run, pipeline, stages
 from orderlens.plans.workspace import new_run_dir
-from orderlens.sources import readers, sinks, tables
+from orderlens.sources import month_tables, readers, sinks
 from orderlens.streaming import orders as stream_jobs
 
 log = logging.getLogger("orderlens")
@@ -274,6 +274,13 @@ def approx_monthly_unique_customers(spark, data_dir):
     return kpis.approx_monthly_unique_customers(sales(spark, data_dir))
 
 
+def unique_customers_any_period(spark, data_dir):
+    """Orders and distinct customers of every span of months, from written monthly summaries."""
+    path = f"{new_run_dir(spark, 'monthly-customers')}/summaries"
+    sinks.write_parquet(customers.monthly_customer_summaries(sales(spark, data_dir)), path)
+    return customers.unique_customers_any_period(spark.read.parquet(path))
+
+
 # ---- dashboard ------------------------------------------------------------------
 
 def headline_measures(spark, data_dir, by=()):
@@ -448,13 +455,29 @@ def category_revenue_shared(spark, data_dir):
 
 # ---- late order batches --------------------------------------------------------------
 
+def _merged_orders(spark, data_dir, label: str) -> str:
+    """The clean orders as a table kept by month, and the cleaned later batch merged into it."""
+    root = f"{new_run_dir(spark, label)}/orders_clean"
+    merge_run.write_orders(spark, cleaning.clean_orders(readers.read_raw(spark, data_dir, "orders")), root)
+    merge_run.apply_order_batch(spark, root, readers.read_order_batch(spark, data_dir), f"{root}_rejected")
+    return root
+
+
 def merge_order_batch(spark, data_dir):
     """Clean the orders, then upsert the cleaned later batch; the merged table read back."""
-    run = new_run_dir(spark, "merge")
-    root = f"{run}/orders_clean"
-    tables.write_next(spark, cleaning.clean_orders(readers.read_raw(spark, data_dir, "orders")), root)
-    merge_run.apply_order_batch(spark, root, readers.read_order_batch(spark, data_dir), f"{run}/batch_rejected")
-    return tables.read_latest(spark, root)
+    return month_tables.read_version(spark, _merged_orders(spark, data_dir, "merge"))
+
+
+def order_history(spark, data_dir):
+    """Every clean order before and after the later batch, with the versions that hold it."""
+    return month_tables.history(spark, _merged_orders(spark, data_dir, "history"), "order_id")
+
+
+def report_as_of(spark, data_dir, orders_root: str, version: int, report: str = "monthly_revenue"):
+    """Any report over the order fact with the orders as they were in an earlier version."""
+    c, p, _ = clean_tables(spark, data_dir)
+    orders = month_tables.read_version(spark, orders_root, version)
+    return fact_reports.fact_report(report, c, p, enrich.order_fact(c, p, orders))
 
 
 def monthly_revenue_after_merge(spark, data_dir):
@@ -464,14 +487,10 @@ def monthly_revenue_after_merge(spark, data_dir):
     products_path, root, monthly = f"{run}/products_clean", f"{run}/orders_clean", f"{run}/monthly_revenue"
     sinks.write_parquet(cleaning.clean_products(readers.read_raw(spark, data_dir, "products")), products_path)
     products = spark.read.parquet(products_path)
-    tables.write_next(spark, cleaning.clean_orders(readers.read_raw(spark, data_dir, "orders")), root)
-    merge_run.write_monthly(merge_run.revenue_lines(tables.read_latest(spark, root), products), monthly)
-    before = tables.latest_version(spark, root)
-    version, changes = merge_run.apply_order_batch(
-        spark, root, readers.read_order_batch(spark, data_dir), f"{run}/batch_rejected")
-    if version != before:
-        merge_run.refresh_months(spark, monthly, tables.read_latest(spark, root), products,
-                                 merge.touched_months(changes))
+    merge_run.write_orders(spark, cleaning.clean_orders(readers.read_raw(spark, data_dir, "orders")), root)
+    merge_run.refresh_monthly(spark, monthly, root, products)
+    merge_run.apply_order_batch(spark, root, readers.read_order_batch(spark, data_dir), f"{run}/batch_rejected")
+    merge_run.refresh_monthly(spark, monthly, root, products)
     return merge_run.read_monthly(spark, monthly)
 
 

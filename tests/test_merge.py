@@ -1,11 +1,12 @@
 import shutil
 import tempfile
+from collections import defaultdict
 from decimal import Decimal as D
 
 from orderlens.operators import cleaning, enrich, kpis, merge
 from orderlens.plans import merge_run, reports
 from orderlens.schemas import RAW_ORDERS
-from orderlens.sources import readers, tables
+from orderlens.sources import month_tables, readers, tables
 from tests.conftest import data_dir
 from tests.fixtures import frames
 
@@ -40,7 +41,7 @@ def test_merge_laws(spark):
 def test_apply_batch_is_versioned_and_idempotent(spark):
     _, _, o = frames(spark)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/orders"
-    tables.write_next(spark, cleaning.clean_orders(o), root)
+    merge_run.write_orders(spark, cleaning.clean_orders(o), root)
     batch = spark.createDataFrame(BATCH, RAW_ORDERS)
     v, _ = merge_run.apply_order_batch(spark, root, batch, root + "_rejected")
     assert v == 2
@@ -78,19 +79,56 @@ def test_refresh_rewrites_only_touched_months(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     products = cleaning.clean_products(p)
     root, monthly = f"{base}/orders", f"{base}/monthly"
-    tables.write_next(spark, cleaning.clean_orders(o), root)
-    merge_run.write_monthly(merge_run.revenue_lines(tables.read_latest(spark, root), products), monthly)
+    merge_run.write_orders(spark, cleaning.clean_orders(o), root)
+    merge_run.refresh_monthly(spark, monthly, root, products)
 
     def files(month):
         d = f"{monthly}/year_month={month}"
         return {f: os.path.getmtime(os.path.join(d, f)) for f in os.listdir(d)}
 
     june, april = files("2023-06"), files("2023-04")
-    _, changes = merge_run.apply_order_batch(spark, root, spark.createDataFrame(BATCH, RAW_ORDERS), f"{base}/rej")
-    touched = merge.touched_months(changes)
-    assert merge_run.refresh_months(spark, monthly, tables.read_latest(spark, root), products, touched) == 4
+    merge_run.apply_order_batch(spark, root, spark.createDataFrame(BATCH, RAW_ORDERS), f"{base}/rej")
+    # The job stops here, and the batch comes again: it changes nothing now, but its months are still due.
+    merge_run.apply_order_batch(spark, root, spark.createDataFrame(BATCH, RAW_ORDERS), f"{base}/rej")
+    assert merge_run.refresh_monthly(spark, monthly, root, products) == 4
+    assert merge_run.refresh_monthly(spark, monthly, root, products) == 0
     assert files("2023-06") == june
     assert files("2023-04") != april
     got = {r.year_month: (r.monthly_revenue, r.order_count) for r in merge_run.read_monthly(spark, monthly).collect()}
     assert "2023-04" not in got and got["2023-08"][1] == 1 and got["2023-07"][1] == 1
     assert got["2023-01"][0] == D("459.60")
+
+
+def test_history_holds_every_version(spark):
+    _, _, o = frames(spark)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/orders"
+    first = cleaning.clean_orders(o)
+    merge_run.write_orders(spark, first, root)
+    versions = [sorted(first.collect())]
+    back = [("O01", "C1", "P1", "2", "0.10", "2023-01-01"), ("O30", "C1", "P1", "1", "0", "2023-08-02")]
+    for batch in (BATCH, back, BATCH):
+        merge_run.apply_order_batch(spark, root, spark.createDataFrame(batch, RAW_ORDERS), f"{root}_rejected")
+        versions.append(sorted(month_tables.read_version(spark, root).select(*first.columns).collect()))
+    assert month_tables.latest_version(spark, root) == 4
+    assert "2023-06" not in month_tables.changed_months(spark, root, 1, 4)
+    held = month_tables.history(spark, root, "order_id").collect()
+    for number, rows in enumerate(versions, 1):
+        assert sorted(month_tables.read_version(spark, root, number).select(*first.columns).collect()) == rows
+        assert sorted(r[:6] for r in held if r.from_version <= number and (r.to_version is None or r.to_version >= number)) == [tuple(r) for r in rows]
+    assert len({r.order_id for r in held if r.to_version is None}) == len(versions[-1])
+    assert [(r.quantity, r.from_version, r.to_version) for r in held if r.order_id == "O01"][-1] == (5, 4, None)
+
+
+def test_unique_customers_of_any_period(spark):
+    shop = data_dir("sf0.001")
+    exact = defaultdict(set)
+    orders = reports.sales(spark, shop).select("year_month", "customer_id").collect()
+    for month, customer in orders:
+        exact[month].add(customer)
+    months = sorted(exact)
+    got = reports.unique_customers_any_period(spark, shop).collect()
+    assert [(r.from_month, r.to_month) for r in got] == [(a, b) for i, a in enumerate(months) for b in months[i:]]
+    for r in got:
+        customers = set().union(*[exact[m] for m in months if r.from_month <= m <= r.to_month]) - {None}
+        assert abs(r.approx_customers - len(customers)) <= 0.05 * len(customers)
+        assert r.order_count == sum(r.from_month <= m <= r.to_month for m, _ in orders)
