@@ -23,7 +23,7 @@ def _report_names():
 
     return sorted(n for n, f in vars(reports).items()
                   if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == reports.__name__
-                  and n not in {"raw_tables", "clean_tables", "fact", "report_from_csv"})
+                  and n not in {"raw_tables", "clean_tables", "fact", "report_from_csv", "sales", "report_as_of"})
 
 
 def main(argv=None) -> int:
@@ -46,6 +46,10 @@ def main(argv=None) -> int:
     dsh = sub.add_parser("dashboard", help="write the dashboard tables of a finished run")
     dsh.add_argument("--run", required=True)
     dsh.add_argument("--out", required=True)
+    cmp = sub.add_parser("compare", help="write and count the rows that differ between two finished runs")
+    cmp.add_argument("--before", required=True)
+    cmp.add_argument("--after", required=True)
+    cmp.add_argument("--out", required=True)
     mrg = sub.add_parser("merge", help="apply a raw order batch to a versioned clean orders table")
     mrg.add_argument("--orders-table", required=True)
     mrg.add_argument("--batch", required=True)
@@ -80,6 +84,10 @@ def main(argv=None) -> int:
 
         batch = readers.read_table(spark, args.batch, RAW_ORDERS)
         delivery.apply_delivery(spark, args.run, batch).show(50, truncate=False)
+    elif args.command == "compare":
+        from orderlens.plans import comparison
+
+        comparison.compare_runs(spark, args.before, args.after, args.out).show(50, truncate=False)
     elif args.command == "dashboard":
         from orderlens.plans import fact_reports
 

@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, customers, dashboard, enrich, kpis, merge, quality, standin
-from orderlens.plans import delivery, fact_reports, merge_run, pipeline, stages
+from orderlens.plans import comparison, delivery, fact_reports, merge_run, pipeline, stages
 from orderlens.plans.workspace import new_run_dir
 from orderlens.sources import month_tables, readers, sinks
 from orderlens.streaming import orders as stream_jobs
@@ -404,6 +404,15 @@ def incremental_run(spark, data_dir):
     return delivery.apply_delivery(spark, out_dir, readers.read_order_batch(spark, data_dir))
 
 
+def run_comparison(spark, data_dir):
+    """What the later order batch alters in a run's outputs, against the same run without it."""
+    base = new_run_dir(spark, "comparison")
+    for run in ("before", "after"):
+        pipeline.run_pipeline(spark, data_dir, f"{base}/{run}")
+    delivery.apply_delivery(spark, f"{base}/after", readers.read_order_batch(spark, data_dir))
+    return comparison.compare_runs(spark, f"{base}/before", f"{base}/after", f"{base}/differences")
+
+
 def report_from_csv(spark, csv_dir, report: str = "customer_lifetime_summary"):
     """Any report over the order fact, from the raw tables as CSV files in ``csv_dir``."""
     c, p, o = readers.read_raw_inputs(spark, csv_dir, "csv")

@@ -1,11 +1,12 @@
 """Deliveries into finished runs, and reports over what a run wrote."""
 
 import tempfile
+from collections import Counter
 
 import pytest
 
 from orderlens.operators import cleaning, enrich, merge
-from orderlens.plans import delivery, fact_reports, pipeline, reports, stages
+from orderlens.plans import comparison, delivery, fact_reports, pipeline, reports, stages
 from orderlens.sources import readers
 from tests.conftest import data_dir
 
@@ -47,6 +48,20 @@ def test_delivery_renews_every_output(spark, monkeypatch):
     restarted = {r.dataset: r for r in delivery.apply_delivery(spark, f"{base}/stopped", batch).collect()}
     assert restarted == result and _outputs(spark, f"{base}/stopped") == after
 
+    # Both ways to the same outputs compare as equal; without the delivery, the sides differ and can be swapped.
+    compared = comparison.compare_runs(spark, f"{base}/straight", f"{base}/stopped", f"{base}/same").collect()
+    assert all(r.rows_only_before == r.rows_only_after == 0 and r.rows_same == result[r.dataset].rows_after for r in compared)
+    pipeline.run_pipeline(spark, data, f"{base}/plain")
+    there, back = ({r.dataset: r[1:] for r in comparison.compare_runs(spark, f"{base}/{a}", f"{base}/{b}", f"{base}/{a}-{b}").collect()} for a, b in (("plain", "straight"), ("straight", "plain")))
+    assert {name: (same, after_only, before_only) for name, (same, before_only, after_only) in there.items()} == back
+    for name, path, fmt in pipeline.expected_outputs(f"{base}/plain"):
+        if name != "orders_enriched":
+            old, new = Counter(map(str, pipeline.read_output(spark, path, fmt).collect())), Counter(after[name])
+            assert there[name] == ((old & new).total(), (old - new).total(), (new - old).total())
+    assert there["orders_clean"][2] > 0
+    with pytest.raises(pipeline.RunFailed):
+        comparison.compare_runs(spark, f"{base}/plain", f"{base}/none", f"{base}/never")
+
 
 def test_dashboard_tables_equal_the_reports(spark):
     data, base = data_dir("odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
