@@ -14,7 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, customers, dashboard, enrich, kpis, merge, quality, standin
+from orderlens.operators import affinity, cleaning, customers, dashboard, enrich, forecast, kpis, merge, quality, standin
 from orderlens.plans import comparison, delivery, fact_reports, merge_run, pipeline, stages
 from orderlens.plans.workspace import new_run_dir
 from orderlens.sources import month_tables, readers, sinks
@@ -336,6 +336,21 @@ def inactivity_counts(spark, data_dir):
     return dashboard.inactivity_counts(c, p, enrich.sales_fact(p, o))
 
 
+def product_affinity(spark, data_dir, n: int = affinity.LISTED):
+    """For every product the ``n`` others whose buyers overlap most with its own."""
+    path = f"{new_run_dir(spark, 'affinity')}/product_buyers"
+    sinks.write_parquet(affinity.product_buyers(sales(spark, data_dir)), path)
+    products = cleaning.clean_products(readers.read_raw(spark, data_dir, "products"))
+    return affinity.product_affinity(spark.read.parquet(path), products, n)
+
+
+def sales_forecast(spark, data_dir):
+    """Daily revenue per category: forecast for the next 90 days, and forecast against actual for the last 90."""
+    path = f"{new_run_dir(spark, 'forecast')}/daily_category_revenue"
+    sinks.write_parquet(forecast.daily_category_revenue(sales(spark, data_dir)), path)
+    return forecast.sales_forecast(spark.read.parquet(path))
+
+
 # ---- runs, exports and checks ---------------------------------------------------------
 
 def kpi_run(spark, data_dir):
