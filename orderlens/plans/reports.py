@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import affinity, cleaning, customers, dashboard, enrich, forecast, kpis, merge, quality, standin
-from orderlens.plans import comparison, delivery, fact_reports, merge_run, pipeline, stages
+from orderlens.plans import comparison, delivery, fact_reports, merge_run, pipeline, stages, stream_run
 from orderlens.plans.workspace import new_run_dir
 from orderlens.sources import month_tables, readers, sinks
 from orderlens.streaming import orders as stream_jobs
@@ -466,6 +466,15 @@ def streaming_category_revenue(spark, data_dir):
     return stream_jobs.read_category_revenue(spark, f"{run}/category")
 
 
+def streaming_run(spark, data_dir):
+    """Stream the order files and the later batch, which supersedes them, into all outputs of a run; each read back."""
+    run = new_run_dir(spark, "stream-run")
+    customers, products, _ = clean_tables(spark, data_dir)
+    sources = [readers.raw_path(data_dir, table) + "*" for table in ("shop_orders", "shop_order_batch")]
+    stream_run.run_stream(spark, sources, customers, products, run)
+    return stream_run.outcome(spark, run)
+
+
 # ---- shared benchmark tables ---------------------------------------------------------------
 
 def category_revenue_shared(spark, data_dir):
