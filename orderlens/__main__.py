@@ -3,6 +3,7 @@
     python -m orderlens run    --data DIR --out DIR [--format parquet|csv]
     python -m orderlens report NAME --data DIR --out PATH [--format parquet|csv] [--source parquet|csv|run]
     python -m orderlens deliver --run DIR --batch FILE
+    python -m orderlens stream --data DIR --orders PATH [PATH ...] --run DIR [--refresh-every N] [--keep-running]
     python -m orderlens dashboard --run DIR --out DIR
     python -m orderlens merge  --orders-table DIR --batch FILE --quarantine DIR
 
@@ -43,6 +44,12 @@ def main(argv=None) -> int:
     dlv = sub.add_parser("deliver", help="bring a finished run up to date with a raw order batch")
     dlv.add_argument("--run", required=True)
     dlv.add_argument("--batch", required=True)
+    stm = sub.add_parser("stream", help="keep a run up to date with order files as they arrive; goes on in an existing --run")
+    stm.add_argument("--data", required=True, help="raw customers and products")
+    stm.add_argument("--orders", required=True, nargs="+", help="where order files land; later places supersede earlier ones")
+    stm.add_argument("--run", required=True)
+    stm.add_argument("--refresh-every", type=int, default=1, help="batches after which the outputs are renewed")
+    stm.add_argument("--keep-running", action="store_true", help="wait for further files instead of ending")
     dsh = sub.add_parser("dashboard", help="write the dashboard tables of a finished run")
     dsh.add_argument("--run", required=True)
     dsh.add_argument("--out", required=True)
@@ -84,6 +91,17 @@ def main(argv=None) -> int:
 
         batch = readers.read_table(spark, args.batch, RAW_ORDERS)
         delivery.apply_delivery(spark, args.run, batch).show(50, truncate=False)
+    elif args.command == "stream":
+        from orderlens.operators import cleaning
+        from orderlens.plans import stream_run
+        from orderlens.sources import readers
+
+        customers = cleaning.clean_customers(readers.read_raw(spark, args.data, "customers"))
+        products = cleaning.clean_products(readers.read_raw(spark, args.data, "products"))
+        query = stream_run.run_stream(spark, args.orders, customers, products, args.run,
+                                      refresh_every=args.refresh_every, available_now=not args.keep_running)
+        query.awaitTermination()
+        stream_run.outcome(spark, args.run).show(50, truncate=False)
     elif args.command == "compare":
         from orderlens.plans import comparison
 
