@@ -99,7 +99,7 @@ def main(argv=None) -> int:
         customers = cleaning.clean_customers(readers.read_raw(spark, args.data, "customers"))
         products = cleaning.clean_products(readers.read_raw(spark, args.data, "products"))
         query = stream_run.run_stream(spark, args.orders, customers, products, args.run,
-                                      refresh_every=args.refresh_every, available_now=not args.keep_running)
+                                      files_per_batch=None, refresh_every=args.refresh_every, available_now=not args.keep_running)
         query.awaitTermination()
         stream_run.outcome(spark, args.run).show(50, truncate=False)
     elif args.command == "compare":
