@@ -74,11 +74,13 @@ def monthly_revenue(summary):
 
 
 def revenue_by_state(summary):
-    per_state = (days_of(summary).where(F.col("state").isNotNull()).groupBy("state")
-                 .agg(money_sum(F.col("revenue")).alias("total_revenue"), _sum_orders().alias("order_count")))
-    buyers = (customers_of(summary).where(F.col("state").isNotNull()).groupBy("state")
-              .agg(F.count(F.lit(1)).alias("unique_customers")))
-    return per_state.join(buyers, "state").orderBy(F.desc("total_revenue"), "state")
+    # One grouping of both levels: in a join of the summary with itself, a side would miss its cached rows.
+    of_day, of_customer = F.col("level") == "day", F.col("level") == "customer"
+    return (summary.where(F.col("state").isNotNull() & (of_day | of_customer)).groupBy("state")
+            .agg(money_sum(F.when(of_day, F.col("revenue"))).alias("total_revenue"),
+                 F.sum(F.when(of_day, F.col("orders"))).cast("long").alias("order_count"),
+                 F.count(F.when(of_customer, 1)).alias("unique_customers"))
+            .orderBy(F.desc("total_revenue"), "state"))
 
 
 def revenue_by_category(summary):

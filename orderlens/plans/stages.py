@@ -152,6 +152,7 @@ def kpi_stage(spark: SparkSession, out_dir: str) -> DataFrame:
     customers = spark.read.parquet(path_of(out_dir, "customers_clean"))
     products = spark.read.parquet(path_of(out_dir, "products_clean"))
     try:
+        summary.count()  # Fills the cache: jobs that start together would each read the fact for it.
         frames = kpi_frames(summary, customers, products)
         run_concurrently([lambda n=n, df=df: sinks.write_csv(df, kpi_path(out_dir, n), single_file=n not in LONG_KPIS)
                            for n, df in frames.items()])

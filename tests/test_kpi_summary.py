@@ -42,3 +42,13 @@ def test_summary_kpis_on_hand_made_and_empty(spark):
     fact = enrich.order_fact(cc, cp, co)
     _check(cc, cp, fact)
     _check(cc, cp, fact.where("false"))
+
+
+def test_every_kpi_reads_the_cached_summary(spark):
+    c, p, o = frames(spark)
+    cc, cp, co = cleaning.clean_customers(c), cleaning.clean_products(p), cleaning.clean_orders(o)
+    summary = kpi_summary.kpi_summary(enrich.order_fact(cc, cp, co)).cache()
+    for name in [name for name, needs_dim in PAIRS if not needs_dim]:
+        leaves = getattr(kpi_summary, name)(summary)._jdf.queryExecution().withCachedData().collectLeaves()
+        assert {leaves.apply(n).nodeName() for n in range(leaves.size())} == {"InMemoryRelation"}, name
+    summary.unpersist()
