@@ -119,6 +119,12 @@ def test_history_holds_every_version(spark):
     assert [(r.quantity, r.from_version, r.to_version) for r in held if r.order_id == "O01"][-1] == (5, 4, None)
 
 
+def test_changes_are_found_without_a_second_copy_of_the_ids(spark):
+    orders = cleaning.clean_orders(frames(spark)[2])
+    plan = merge.changed_orders(orders, cleaning.clean_orders(spark.createDataFrame(BATCH, RAW_ORDERS)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "struct(customer_id" in plan and "struct(order_id" not in plan
+
+
 def test_unique_customers_of_any_period(spark):
     shop = data_dir("sf0.001")
     exact = defaultdict(set)
