@@ -72,11 +72,12 @@ def write_version(spark: SparkSession, root: str, rows: DataFrame, month: Column
     return version
 
 
-def history(spark: SparkSession, root: str, key: str) -> DataFrame:
+def history(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
     """Every row with the unbroken runs of versions that hold it: ``from_version`` and ``to_version``.
 
     ``to_version`` is null for rows of the newest version. Months that were written once
-    pass as they are; only the rows of months written again are compared.
+    pass as they are; only the rows of months written again are compared. With ``key`` the
+    result is sorted by it, which shuffles all rows once more.
     """
     newest = latest_version(spark, root)
     lists = [written_in(spark, root, v) for v in range(1, newest + 1)]
@@ -107,6 +108,8 @@ def history(spark: SparkSession, root: str, key: str) -> DataFrame:
         longer = F.array_append(F.slice(done, 1, F.size(done) - 1), F.struct(last["from_version"].alias("from_version"), x["to_version"].alias("to_version")))
         return F.when(last["to_version"] + 1 == x["from_version"], longer).otherwise(F.array_append(done, x))
 
-    runs = again.groupBy(*values).agg(spans.alias("spans")).select(*values, F.inline(F.slice(F.aggregate("spans", start, join), 2, newest)))
+    # Hardly any row comes twice within a task: rows are shuffled as they are, not as lists of one span each.
+    runs = again.repartition(*values).groupBy(*values).agg(spans.alias("spans")).select(*values, F.inline(F.slice(F.aggregate("spans", start, join), 2, newest)))
     every = dated(once).union(runs)
-    return every.withColumn("to_version", F.when(F.col("to_version") < newest, F.col("to_version"))).orderBy(key, "from_version")
+    dated_rows = every.withColumn("to_version", F.when(F.col("to_version") < newest, F.col("to_version")))
+    return dated_rows.orderBy(key, "from_version") if key else dated_rows

@@ -119,6 +119,15 @@ def test_history_holds_every_version(spark):
     assert [(r.quantity, r.from_version, r.to_version) for r in held if r.order_id == "O01"][-1] == (5, 4, None)
 
 
+def test_history_is_sorted_only_on_request(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/orders"
+    merge_run.write_orders(spark, cleaning.clean_orders(frames(spark)[2]), root)
+    merge_run.apply_order_batch(spark, root, spark.createDataFrame(BATCH, RAW_ORDERS), f"{root}_rejected")
+    plain, ordered = month_tables.history(spark, root), month_tables.history(spark, root, "order_id")
+    assert "rangepartitioning" not in plain._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(repr, plain.collect())) == sorted(map(repr, ordered.collect()))
+
+
 def test_changes_are_found_without_a_second_copy_of_the_ids(spark):
     orders = cleaning.clean_orders(frames(spark)[2])
     plan = merge.changed_orders(orders, cleaning.clean_orders(spark.createDataFrame(BATCH, RAW_ORDERS)))._jdf.queryExecution().optimizedPlan().toString()
