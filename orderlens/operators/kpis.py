@@ -215,16 +215,20 @@ def state_category_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
-def customer_lifetime_summary(fact: DataFrame) -> DataFrame:
-    """Per customer id in the fact: first and last order, orders, revenue, AOV, active months."""
-    agg = fact.groupBy("customer_id", "customer_name", "state").agg(
+def customer_lifetime_summary(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer id in the fact: first and last order, orders, revenue, AOV, active months.
+
+    Names and states are joined to one row per customer, so ``sales`` needs no customer column but the id.
+    """
+    agg = sales.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         _rows().alias("order_count"),
         money_sum(F.col("revenue")).alias("total_revenue"),
-        F.countDistinct("year_month").alias("active_months"),
+        # A customer has few months; counting them distinct would shuffle all orders once more.
+        F.size(F.collect_set("year_month")).cast("long").alias("active_months"),
     )
-    return agg.select(
+    return agg.join(customers.select("customer_id", "customer_name", "state"), "customer_id", "left").select(
         "customer_id", "customer_name", "state", "first_order_date", "last_order_date", "order_count",
         "total_revenue", money_ratio(F.col("total_revenue"), F.col("order_count")).alias("avg_order_value"),
         "active_months",

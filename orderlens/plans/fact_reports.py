@@ -31,10 +31,10 @@ FACT_REPORTS = {report.__name__: report for report in (
 )}
 
 
-def fact_report(name: str, customers: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
-    """The named report with its default parameters."""
+def fact_report(name: str, customers: DataFrame, products: DataFrame, fact: DataFrame, sales: DataFrame | None = None) -> DataFrame:
+    """The named report with its default parameters; ``sales`` is an optional cheaper plan of the fact, without customer columns."""
     report = FACT_REPORTS[name]
-    tables = {"customers": customers, "products": products, "fact": fact}
+    tables = {"customers": customers, "products": products, "fact": fact, "sales": fact if sales is None else sales}
     return report(**{p: tables[p] for p in signature(report).parameters if p in tables})
 
 
