@@ -1,11 +1,14 @@
+import glob
 import os
 import shutil
 import tempfile
+import time
 from decimal import Decimal
 
 import pytest
 
 from orderlens.plans import pipeline, reports, stages
+from orderlens.plans.workspace import FREES_SHUFFLES
 from orderlens.sources import sinks
 from tests.conftest import data_dir
 
@@ -136,3 +139,24 @@ def test_run_from_raw_csv(spark):
     assert counts["orders_enriched"] == 7 and counts["kpi_10_customers_no_orders.csv"] == 1
     total = sinks.read_csv(spark, stages.kpi_path(out, "kpi_01_total_revenue"), "total_revenue decimal(38,2), total_orders long")
     assert total.collect()[0] == (Decimal("819.80"), 7)
+
+
+def _shuffle_files():
+    root = os.environ.get("SPARK_LOCAL_DIRS", tempfile.gettempdir())
+    return set(glob.glob(f"{root}/**/blockmgr-*/*/shuffle_*", recursive=True))
+
+
+def test_run_leaves_no_shuffle_files(spark):
+    before = _shuffle_files()
+    kept = spark.range(100).repartition(4, "id")
+    assert kept.count() == 100 and (known := _shuffle_files()) > before
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/run"
+    stages.clean_stage(spark, data_dir("sf0.001"), out)
+    stages.enrich_stage(spark, out)
+    stages.kpi_stage(spark, out)
+    stages.export_stage(spark, out)
+    ends = time.time() + 20  # Files are deleted in the background.
+    while (left := _shuffle_files() - known) and time.time() < ends:
+        time.sleep(0.2)
+    assert not left
+    assert spark.conf.get(FREES_SHUFFLES) == "false"
